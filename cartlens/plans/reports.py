@@ -117,6 +117,14 @@ def reorder_counts(departments: DataFrame, products: DataFrame, lines: DataFrame
     per_product = count_by_key(
         lines.where(F.col("reordered") == 1).select("product_id"), "product_id", name="reorders"
     )
+    return reorder_counts_from_product_counts(departments, products, per_product)
+
+
+def reorder_counts_from_product_counts(departments: DataFrame, products: DataFrame, per_product: DataFrame) -> DataFrame:
+    """Report 4's intermediate from reorder lines already counted per product id.
+
+    ``per_product`` has ``product_id`` and ``reorders``.
+    """
     joined = department_products(departments, products).join(per_product, "product_id", "inner")
     return joined.groupBy("department", "product_name").agg(
         F.sum("reorders").cast("long").alias("ordered_count")
@@ -182,7 +190,12 @@ def first_in_cart_share(aisles: DataFrame, products: DataFrame, lines: DataFrame
     whatever its department).  Divides first, then multiplies by 100; aisles
     without a first-position line are absent.
     """
-    firsts = products.select("product_id", "aisle_id").join(first_position_products(lines), "product_id", "left_semi")
+    return first_in_cart_share_from_firsts(aisles, products, first_position_products(lines))
+
+
+def first_in_cart_share_from_firsts(aisles: DataFrame, products: DataFrame, first_products: DataFrame) -> DataFrame:
+    """Report 5 from the product ids already known to have a position-1 line."""
+    firsts = products.select("product_id", "aisle_id").join(first_products.select("product_id"), "product_id", "left_semi")
     named = firsts.join(aisles.select("aisle_id", "aisle"), "aisle_id", "inner").join(
         products_per_aisle(products), "aisle_id", "inner"
     )
