@@ -28,7 +28,8 @@ def column_total(df: DataFrame, column: str) -> Column:
 
 def share_of_total(df: DataFrame, count: str, name: str = "Percentage") -> DataFrame:
     """Add each row's percentage of the column total of ``count``."""
-    return df.withColumn(name, ratio_percent(F.col(count), column_total(df, count)))
+    with_total = df.withColumn("_total", column_total(df, count))
+    return with_total.withColumn(name, ratio_percent(F.col(count), F.col("_total"))).drop("_total")
 
 
 def share_label(count: Column, total: Column) -> Column:

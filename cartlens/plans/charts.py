@@ -44,7 +44,8 @@ def weekday_order_share(orders: DataFrame) -> DataFrame:
     cross join and no single-partition window.
     """
     counts = reports.orders_per_weekday(orders)
-    total = column_total(counts, "Orders_Count")
+    counts = counts.withColumn("_total", column_total(counts, "Orders_Count"))
+    total = F.col("_total")
     return counts.select(
         "Day_Of_Week",
         "Orders_Count",

@@ -68,27 +68,43 @@ def select_reports(mode: str | None) -> tuple[str, ...]:
 def write_feed_tables(feed_lines: DataFrame, output_root: str, quarantine: bool = False) -> dict[str, DataFrame]:
     """Parse the five feeds into Parquet tables under ``output_root/<feed>``.
 
-    With ``quarantine`` only good lines are loaded, and bad lines with their
-    reason go to ``output_root/_quarantine``.  Returns the written tables,
-    read back from storage (so later stages start from Parquet, not from the
-    parse lineage).
+    Without ``quarantine`` every data line is loaded permissively: each feed
+    is parsed straight from its own lines (the file-name prefix filter is
+    pushed into the scan, so a feed's pass skips the other feeds' row
+    groups).  With ``quarantine`` lines are split, decoded and checked once
+    for all feeds into a staging table partitioned by feed
+    (``output_root/_lines``); each typed table is bound from its feed's good
+    rows, and bad lines with their reason go to ``output_root/_quarantine``.
+    Returns the written tables, read back from storage, so later stages start
+    from Parquet rather than from the parse lineage.
     """
     spark = feed_lines.sparkSession
     tables = {}
+    checked = None
+    if quarantine:
+        staging = f"{output_root}/_lines"
+        feeds.check_lines(feed_lines).write.mode("overwrite").partitionBy("feed").parquet(staging)
+        checked = spark.read.parquet(staging)
     for feed, schema in FEED_SCHEMAS.items():
-        if quarantine:
-            checked = feeds.validate_feed(feed_lines, feed)
-            typed = checked.where(F.col("reason").isNull()).select(*schema.names)
-        else:
-            typed = feeds.parse_feed(feed_lines, feed, keep_position=False)
         path = f"{output_root}/{feed}"
+        if checked is not None:
+            typed = feeds.bind_checked(checked.where(F.col("reason").isNull()), feed)
+        else:
+            own_lines = feed_lines.where(F.col("file_name").startswith(f"{feed}/"))
+            typed = feeds.parse_feed(own_lines, feed, keep_position=False)
         typed.write.mode("overwrite").parquet(path)
         tables[feed] = spark.read.schema(schema).parquet(path)
-    if quarantine:
-        feeds.rejected_lines(feed_lines).write.mode("overwrite").parquet(f"{output_root}/_quarantine")
+    if checked is not None:
+        bad = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "feed", "reason")
+        bad.write.mode("overwrite").parquet(f"{output_root}/_quarantine")
     return tables
 
 
+def read_quarantine(spark: SparkSession, output_root: str) -> DataFrame:
+    """Bad lines written by `write_feed_tables`: file_name, line_no, feed, reason."""
+    return spark.read.parquet(f"{output_root}/_quarantine")
+
+
 def tables_from_feeds(tables: dict[str, DataFrame]) -> BasketTables:
     return BasketTables(
         departments=tables["departments"],
@@ -163,7 +179,7 @@ def run_validate_feed_rows(spark: SparkSession, root: str) -> DataFrame:
     lines = read_table(spark, root, "feed_lines")
     out = new_run_dir(spark, "validated_feeds")
     write_feed_tables(lines, out, quarantine=True)
-    return spark.read.parquet(f"{out}/_quarantine")
+    return read_quarantine(spark, out)
 
 
 def run_csv_scan_products(spark: SparkSession, root: str) -> DataFrame:

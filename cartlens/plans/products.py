@@ -157,9 +157,9 @@ def department_share_of_lines(departments: DataFrame, products: DataFrame, lines
         .agg(F.sum("lines").cast("long").alias("lines"))
     )
     named = per_department.join(departments.select("department_id", "department"), "department_id", "inner")
-    total = column_total(per_department, "lines")
+    named = named.withColumn("_total", column_total(per_department, "lines"))
     return named.select(
-        "department_id", "department", "lines", ratio_percent(F.col("lines"), total).alias("share")
+        "department_id", "department", "lines", ratio_percent(F.col("lines"), F.col("_total")).alias("share")
     )
 
 

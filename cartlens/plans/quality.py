@@ -11,6 +11,18 @@ from cartlens.sources.tables import BasketTables
 LINE_COLUMNS = ["order_id", "product_id", "add_to_cart_order", "reordered"]
 
 
+def _unknown_keys(lines: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Distinct ``key`` values of the lines that ``table`` does not hold.
+
+    Written as an outer join of the two distinct key sets (rather than an
+    anti-join, which the optimizer would push below the line-side distinct),
+    so each side is reduced by a partial aggregate before any shuffle.
+    """
+    used = lines.select(key).distinct()
+    known = table.select(key).distinct().withColumn("_known", F.lit(True))
+    return used.join(known, key, "left").where(F.col("_known").isNull()).select(key)
+
+
 def orphan_order_lines(products: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Order lines whose product or order is unknown, flagged by what is missing.
 
@@ -19,16 +31,8 @@ def orphan_order_lines(products: DataFrame, orders: DataFrame, lines: DataFrame)
     can broadcast by their measured size, so the large and skewed line table
     is not shuffled by product or by order.
     """
-    unknown_products = (
-        lines.select("product_id").distinct()
-        .join(products.select("product_id"), "product_id", "left_anti")
-        .withColumn("missing_product", F.lit(True))
-    )
-    unknown_orders = (
-        lines.select("order_id").distinct()
-        .join(orders.select("order_id"), "order_id", "left_anti")
-        .withColumn("missing_order", F.lit(True))
-    )
+    unknown_products = _unknown_keys(lines, products, "product_id").withColumn("missing_product", F.lit(True))
+    unknown_orders = _unknown_keys(lines, orders, "order_id").withColumn("missing_order", F.lit(True))
     flagged = lines.select(*LINE_COLUMNS).join(unknown_products, "product_id", "left").join(
         unknown_orders, "order_id", "left"
     )

@@ -71,10 +71,23 @@ def parse_integer(value: Column, dtype) -> Column:
     return F.when(value.rlike(INTEGER_PATTERN), value.try_cast(dtype))
 
 
+def spread(feed_lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores when they arrive in fewer splits than cores.
+
+    Parsing is CPU work per line; a delivery of a few large files would
+    otherwise parse on a few cores.  Inputs already split finer than the
+    cluster's parallelism are left as they are (no extra shuffle).
+    """
+    parallelism = feed_lines.sparkSession.sparkContext.defaultParallelism
+    if feed_lines.rdd.getNumPartitions() < parallelism:
+        return feed_lines.repartition(parallelism)
+    return feed_lines
+
+
 def _bind(fields: Column, schema: StructType) -> list[Column]:
     out = []
     for i, field in enumerate(schema.fields):
-        value = decode_field(F.get(fields, i))
+        value = F.get(fields, i)
         if isinstance(field.dataType, (LongType, IntegerType)):
             value = parse_integer(value, field.dataType)
         out.append(value.alias(field.name))
@@ -85,7 +98,7 @@ def data_lines(feed_lines: DataFrame, feed: str | None = None) -> DataFrame:
     """Non-header, non-blank lines (of one feed, if named), with their fields.
 
     Adds ``feed``, ``body`` (the line without its trailing carriage return)
-    and ``fields`` (raw fields).  The feed filter is a prefix test on the
+    and ``fields`` (decoded field values, each split and unquoted once).  The feed filter is a prefix test on the
     file name, which the Parquet scan can use to skip row groups.
     """
     lines = feed_lines
@@ -96,7 +109,7 @@ def data_lines(feed_lines: DataFrame, feed: str | None = None) -> DataFrame:
         lines.where(F.col("line_no") != 1)
         .select("file_name", "line_no", feed_name(F.col("file_name")).alias("feed"), body.alias("body"))
         .where(F.col("body") != "")
-        .withColumn("fields", split_fields(F.col("body")))
+        .withColumn("fields", F.transform(split_fields(F.col("body")), decode_field))
     )
 
 
@@ -116,7 +129,7 @@ def _bad_integer(fields: Column, schema: StructType) -> Column:
     checks = []
     for i, field in enumerate(schema.fields):
         if isinstance(field.dataType, (LongType, IntegerType)):
-            value = decode_field(F.get(fields, i))
+            value = F.get(fields, i)
             checks.append(value.isNotNull() & parse_integer(value, field.dataType).isNull())
     out = F.lit(False)
     for check in checks:
@@ -129,7 +142,7 @@ def _out_of_range(fields: Column, feed: str, schema: StructType) -> Column:
     names = [f.name for f in schema.fields]
     for column, rule in RANGE_RULES.get(feed, []):
         i = names.index(column)
-        value = parse_integer(decode_field(F.get(fields, i)), schema.fields[i].dataType)
+        value = parse_integer(F.get(fields, i), schema.fields[i].dataType)
         if isinstance(rule, set):
             bad = ~value.isin(*sorted(rule))
         else:
@@ -155,7 +168,7 @@ def rejection_reason(fields: Column, feed: str) -> Column:
     return (
         F.when(F.size(fields) != len(schema.fields), "field_count")
         .when(_bad_integer(fields, schema), "bad_integer")
-        .when(decode_field(F.get(fields, 0)).isNull(), "missing_key")
+        .when(F.get(fields, 0).isNull(), "missing_key")
         .when(_out_of_range(fields, feed, schema), "out_of_range")
     )
 
@@ -173,6 +186,26 @@ def validate_feed(feed_lines: DataFrame, feed: str) -> DataFrame:
     )
 
 
+def check_lines(feed_lines: DataFrame) -> DataFrame:
+    """Every data line of the five feeds, split and decoded once, with its reason.
+
+    Columns: file_name, line_no, feed, fields (decoded values) and reason
+    (null for a good line).  One pass serves all feeds; `bind_checked`
+    turns a feed's rows into typed rows.
+    """
+    lines = data_lines(feed_lines).where(F.col("feed").isin(*FEED_SCHEMAS))
+    reason = None
+    for feed in FEED_SCHEMAS:
+        rule = rejection_reason(F.col("fields"), feed)
+        reason = F.when(F.col("feed") == feed, rule) if reason is None else reason.when(F.col("feed") == feed, rule)
+    return lines.select("file_name", "line_no", "feed", "fields", reason.alias("reason"))
+
+
+def bind_checked(checked: DataFrame, feed: str) -> DataFrame:
+    """Typed rows of one feed from `check_lines` output (good and bad alike)."""
+    return checked.where(F.col("feed") == feed).select(*_bind(F.col("fields"), FEED_SCHEMAS[feed]))
+
+
 def rejected_lines(feed_lines: DataFrame) -> DataFrame:
     """One row per bad line of the five feeds: file_name, line_no, feed, reason."""
     parts = [

@@ -89,7 +89,8 @@ def test_export_readback_infers_types(spark, sf001):
 def test_quarantine_keeps_only_good_lines(spark, odd, scratch_dir):
     lines = read_table(spark, odd, "feed_lines")
     tables = jobs.write_feed_tables(lines, scratch_dir, quarantine=True)
-    bad = spark.read.parquet(f"{scratch_dir}/_quarantine")
+    bad = jobs.read_quarantine(spark, scratch_dir)
+    assert sorted(map(tuple, bad.collect())) == sorted(map(tuple, feeds.rejected_lines(lines).collect()))
     for feed, table in tables.items():
         total = feeds.data_lines(lines, feed).count()
         assert table.count() + bad.where(f"feed = '{feed}'").count() == total
