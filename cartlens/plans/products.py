@@ -216,3 +216,50 @@ WITH pm AS (SELECT DISTINCT product_id, department_id FROM products
 SELECT user_id, department_id, CAST(lines AS BIGINT) AS lines FROM c
 WHERE lines = (SELECT max(c2.lines) FROM c c2 WHERE c2.user_id = c.user_id)
 """
+
+
+def department_weekday_mix(
+    departments: DataFrame, products: DataFrame, orders: DataFrame, lines: DataFrame
+) -> DataFrame:
+    """Each department's share of its order lines per weekday code.
+
+    Lines map to departments as in `department_share_of_lines` and to the
+    weekday codes (0 to 6) of their order's distinct rows.  Lines are first
+    counted per (order, product), then per (order, department), before
+    meeting the order table.  ``share`` is the percentage of the
+    department's mapped lines falling on that weekday.
+    """
+    per_pair = count_by_key(lines.select("order_id", "product_id"), "order_id", "product_id", name="n")
+    per_order = (
+        per_pair.join(product_departments(departments, products), "product_id", "inner")
+        .groupBy("order_id", "department_id")
+        .agg(F.sum("n").alias("n"))
+    )
+    days = orders.where(F.col("order_dow").between(0, 6)).select("order_id", "order_dow").distinct()
+    counted = (
+        per_order.join(days, "order_id", "inner")
+        .groupBy("department_id", F.col("order_dow").cast("int").alias("order_dow"))
+        .agg(F.sum("n").cast("long").alias("lines"))
+    )
+    totals = counted.groupBy("department_id").agg(F.sum("lines").alias("_department_lines"))
+    return counted.join(totals, "department_id").select(
+        "department_id", "order_dow", "lines", ratio_percent(F.col("lines"), F.col("_department_lines")).alias("share")
+    )
+
+
+def run_department_weekday_mix(spark: SparkSession, root: str) -> DataFrame:
+    t = BasketTables.from_parquet(spark, root)
+    return department_weekday_mix(t.departments, t.products, t.orders, t.order_products)
+
+
+DEPARTMENT_WEEKDAY_MIX_SQL = """
+WITH pm AS (SELECT DISTINCT product_id, department_id FROM products
+            WHERE department_id IN (SELECT department_id FROM departments)),
+     od AS (SELECT DISTINCT order_id, order_dow FROM shop_orders WHERE order_dow BETWEEN 0 AND 6),
+     c AS (SELECT pm.department_id, od.order_dow, count(*) AS lines
+           FROM order_products op JOIN pm ON op.product_id = pm.product_id JOIN od ON op.order_id = od.order_id
+           GROUP BY pm.department_id, od.order_dow)
+SELECT department_id, order_dow, CAST(lines AS BIGINT) AS lines,
+       CAST(lines AS DOUBLE) / CAST(sum(lines) OVER (PARTITION BY department_id) AS DOUBLE) * 100 AS share
+FROM c
+"""

@@ -250,3 +250,88 @@ def feed_summary(tables: dict[str, DataFrame], present: DataFrame | None = None)
     if present is None:
         return out.where(F.col("rows") > 0)
     return out.join(present, "feed", "left_semi")
+
+
+# Reference SQL (DuckDB dialect, table feed_lines) stating the same parsing
+# and validation rules, used by the tests as an independent check.
+
+
+def _decoded_lines_sql(feed: str) -> str:
+    decode = (
+        "CASE WHEN f[1] = '\"' AND length(f) >= 2 "
+        "THEN regexp_replace(f[2:length(f) - 1], '\\\\(.)', '\\1', 'g') ELSE f END"
+    )
+    return f"""
+SELECT file_name, line_no,
+       list_transform(regexp_extract_all(',' || body, ',("(?:[^"\\\\]|\\\\.)*"|[^,]*)', 1),
+                      lambda f: CASE WHEN ({decode}) = '' THEN NULL ELSE ({decode}) END) AS v
+FROM (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS body
+      FROM feed_lines WHERE starts_with(file_name, '{feed}/') AND line_no <> 1)
+WHERE body <> ''"""
+
+
+def _typed_sql(i: int, field) -> str:
+    value = f"v[{i + 1}]"
+    if isinstance(field.dataType, (LongType, IntegerType)):
+        kind = "BIGINT" if isinstance(field.dataType, LongType) else "INTEGER"
+        return f"CASE WHEN regexp_full_match({value}, '-?[0-9]+') THEN TRY_CAST({value} AS {kind}) END"
+    return value
+
+
+def _scan_sql(feed: str) -> str:
+    schema = FEED_SCHEMAS[feed]
+    columns = ", ".join(f"{_typed_sql(i, f)} AS {f.name}" for i, f in enumerate(schema.fields))
+    return f"SELECT file_name, line_no, {columns} FROM ({_decoded_lines_sql(feed)})"
+
+
+def _reason_sql(feed: str) -> str:
+    schema = FEED_SCHEMAS[feed]
+    bad_int = " OR ".join(
+        f"(v[{i + 1}] IS NOT NULL AND ({_typed_sql(i, f)}) IS NULL)"
+        for i, f in enumerate(schema.fields)
+        if isinstance(f.dataType, (LongType, IntegerType))
+    )
+    names = schema.names
+    ranges = []
+    for column, rule in RANGE_RULES.get(feed, []):
+        i = names.index(column)
+        typed = _typed_sql(i, schema.fields[i])
+        if isinstance(rule, set):
+            ranges.append(f"coalesce(({typed}) NOT IN ({', '.join(map(str, sorted(rule)))}), false)")
+        else:
+            low, high = rule
+            if low is not None:
+                ranges.append(f"coalesce(({typed}) < {low}, false)")
+            if high is not None:
+                ranges.append(f"coalesce(({typed}) > {high}, false)")
+    out_of_range = " OR ".join(ranges) or "false"
+    return (
+        f"CASE WHEN len(v) <> {len(names)} THEN 'field_count' WHEN {bad_int} THEN 'bad_integer' "
+        f"WHEN v[1] IS NULL THEN 'missing_key' WHEN {out_of_range} THEN 'out_of_range' END"
+    )
+
+
+CSV_SCAN_PRODUCTS_SQL = _scan_sql("products")
+CSV_SCAN_ORDER_LINES_SQL = _scan_sql("order_products")
+VALIDATE_FEED_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM (SELECT file_name, line_no, '{feed}' AS feed, {_reason_sql(feed)} AS reason "
+    f"FROM ({_decoded_lines_sql(feed)})) WHERE reason IS NOT NULL"
+    for feed in FEED_SCHEMAS
+)
+LOAD_FEED_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{feed}' AS feed, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST(count(*) - count({schema.names[0]}) AS BIGINT) AS null_keys, "
+    f"CAST(sum(CAST({schema.names[0]} AS DECIMAL(38,0))) AS DECIMAL(38,0)) AS key_sum "
+    f"FROM ({_scan_sql(feed)}) "
+    f"HAVING (SELECT count(*) FROM feed_lines WHERE split_part(file_name, '/', 1) = '{feed}') > 0"
+    for feed, schema in FEED_SCHEMAS.items()
+)
+VALIDATED_FEED_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{feed}' AS feed, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST(count(*) - count({schema.names[0]}) AS BIGINT) AS null_keys, "
+    f"CAST(sum(CAST({schema.names[0]} AS DECIMAL(38,0))) AS DECIMAL(38,0)) AS key_sum "
+    f"FROM (SELECT {', '.join(f'{_typed_sql(i, f)} AS {f.name}' for i, f in enumerate(schema.fields))}, "
+    f"{_reason_sql(feed)} AS reason FROM ({_decoded_lines_sql(feed)})) WHERE reason IS NULL "
+    f"HAVING (SELECT count(*) FROM feed_lines WHERE split_part(file_name, '/', 1) = '{feed}') > 0"
+    for feed, schema in FEED_SCHEMAS.items()
+)

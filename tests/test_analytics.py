@@ -28,6 +28,8 @@ CASES = [
     (orders.run_weekly_order_volume, orders.WEEKLY_ORDER_VOLUME_SQL),
     (orders.run_user_order_counts, orders.USER_ORDER_COUNTS_SQL),
     (orders.run_user_order_gaps, orders.USER_ORDER_GAPS_SQL),
+    (orders.run_days_between_orders_distribution, orders.DAYS_BETWEEN_ORDERS_DISTRIBUTION_SQL),
+    (products.run_department_weekday_mix, products.DEPARTMENT_WEEKDAY_MIX_SQL),
     (reorders.run_reorder_rate_per_product, reorders.REORDER_RATE_PER_PRODUCT_SQL),
     (reorders.run_reorder_rate_per_department, reorders.REORDER_RATE_PER_DEPARTMENT_SQL),
     (reorders.run_reorder_rate_per_aisle, reorders.REORDER_RATE_PER_AISLE_SQL),

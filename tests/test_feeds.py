@@ -154,3 +154,18 @@ def test_summary_counts_keys_exactly(spark, odd):
         keys = [r[2] for r in parsed]
         expected_sum = sum(Decimal(k) for k in keys if k is not None) if any(k is not None for k in keys) else None
         assert summary[feed] == (len(parsed), sum(k is None for k in keys), expected_sum)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_feed_queries_match_sql(spark, request, folder):
+    from cartlens.plans import jobs
+    from tests.helpers import assert_matches_sql
+
+    root = request.getfixturevalue(folder)
+    for run, sql in [
+        (jobs.run_csv_scan_products, feeds.CSV_SCAN_PRODUCTS_SQL),
+        (jobs.run_csv_scan_order_lines, feeds.CSV_SCAN_ORDER_LINES_SQL),
+        (jobs.run_validate_feed_rows, feeds.VALIDATE_FEED_ROWS_SQL),
+        (jobs.run_load_feed_tables, feeds.LOAD_FEED_TABLES_SQL),
+    ]:
+        assert_matches_sql(spark, run(spark, root), root, sql)
