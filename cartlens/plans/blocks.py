@@ -157,3 +157,16 @@ def position_filters(lines: DataFrame) -> DataFrame:
     for part in tagged[1:]:
         out = out.unionByName(part)
     return out
+
+
+def run_position_filters(spark: SparkSession, root: str) -> DataFrame:
+    return position_filters(BasketTables.from_parquet(spark, root).order_products)
+
+
+POSITION_FILTERS_SQL = """
+SELECT *, 'reordered = 0' AS filter FROM order_products WHERE reordered = 0
+UNION ALL
+SELECT *, 'reordered = 1' AS filter FROM order_products WHERE reordered = 1
+UNION ALL
+SELECT *, 'add_to_cart_order = 1' AS filter FROM order_products WHERE add_to_cart_order = 1
+"""

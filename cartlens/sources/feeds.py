@@ -71,19 +71,6 @@ def parse_integer(value: Column, dtype) -> Column:
     return F.when(value.rlike(INTEGER_PATTERN), value.try_cast(dtype))
 
 
-def spread(feed_lines: DataFrame) -> DataFrame:
-    """Spread lines over all cores when they arrive in fewer splits than cores.
-
-    Parsing is CPU work per line; a delivery of a few large files would
-    otherwise parse on a few cores.  Inputs already split finer than the
-    cluster's parallelism are left as they are (no extra shuffle).
-    """
-    parallelism = feed_lines.sparkSession.sparkContext.defaultParallelism
-    if feed_lines.rdd.getNumPartitions() < parallelism:
-        return feed_lines.repartition(parallelism)
-    return feed_lines
-
-
 def _bind(fields: Column, schema: StructType) -> list[Column]:
     out = []
     for i, field in enumerate(schema.fields):

@@ -23,17 +23,6 @@ def duckdb_rows(root: str, sql: str) -> list[tuple]:
     return con.execute(sql).fetchall()
 
 
-def duckdb_frame_rows(frames: dict[str, list[tuple]], schemas: dict[str, str], sql: str) -> list[tuple]:
-    """Run ``sql`` over small in-memory tables given as rows and DDL column lists."""
-    con = duckdb.connect()
-    for name, rows in frames.items():
-        con.execute(f"CREATE TABLE {name} ({schemas[name]})")
-        if rows:
-            marks = ", ".join("?" for _ in rows[0])
-            con.executemany(f"INSERT INTO {name} VALUES ({marks})", rows)
-    return con.execute(sql).fetchall()
-
-
 def _norm(value):
     if isinstance(value, float):
         return round(value, 9) if math.isfinite(value) else value

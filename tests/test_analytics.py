@@ -18,6 +18,7 @@ CASES = [
     (blocks.run_distinct_products_per_cart_position, blocks.DISTINCT_PRODUCTS_PER_CART_POSITION_SQL),
     (blocks.run_largest_cart_position_per_order, blocks.LARGEST_CART_POSITION_PER_ORDER_SQL),
     (blocks.run_products_per_aisle_department, blocks.PRODUCTS_PER_AISLE_DEPARTMENT_SQL),
+    (blocks.run_position_filters, blocks.POSITION_FILTERS_SQL),
     (charts.run_report_preview, charts.REPORT_PREVIEW_SQL),
     (charts.run_weekday_order_share, charts.WEEKDAY_ORDER_SHARE_SQL),
     (charts.run_department_count_labels, charts.DEPARTMENT_COUNT_LABELS_SQL),
