@@ -18,7 +18,7 @@ executors' generated code and scales with the number of lines:
   digits within its type's range; anything else (spaces included) is null,
   as a permissive CSV reader would make it.
 
-`validate` adds the reason a line breaks its schema, so that bad lines can
+`validate_feed` adds the reason a line breaks its schema, so that bad lines can
 be quarantined instead of loaded.
 """
 
