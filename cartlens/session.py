@@ -9,6 +9,7 @@ of a cluster sees them and a lost executor loses nothing.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,12 +37,17 @@ def tune(spark: SparkSession) -> SparkSession:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises if the session has none: a machine-local fallback would break on a
-    cluster, where every executor must see the same files.
+    In local mode (one machine runs every task) a session without the setting
+    gets a fresh temporary folder, recorded in the setting.  On a cluster the
+    setting is required: a machine-local folder would not be seen by the
+    other executors.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not value and spark.sparkContext.master.startswith("local"):
+        value = tempfile.mkdtemp(prefix="cartlens-work-")
+        spark.conf.set("spark.checkpoint.dir", value)
     if not value:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     return value.rstrip("/")

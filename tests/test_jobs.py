@@ -94,3 +94,11 @@ def test_quarantine_keeps_only_good_lines(spark, odd, scratch_dir):
     for feed, table in tables.items():
         total = feeds.data_lines(lines, feed).count()
         assert table.count() + bad.where(f"feed = '{feed}'").count() == total
+
+
+def test_work_dir_in_local_mode(spark):
+    from cartlens.session import new_run_dir, work_dir
+
+    folder = work_dir(spark)
+    assert folder
+    assert new_run_dir(spark, "x").startswith(folder + "/cartlens/x/")
