@@ -14,20 +14,34 @@ from tests.helpers import assert_same_rows, spark_rows
 INT_RANGES = {"bigint": (-(2**63), 2**63 - 1), "int": (-(2**31), 2**31 - 1)}
 
 
+def closing_quote(body: str, start: int) -> int:
+    """Index of the quote closing a field opened at ``start``, or -1."""
+    j = start + 1
+    while j < len(body):
+        if body[j] == "\\":
+            j += 2
+        elif body[j] == '"':
+            return j
+        else:
+            j += 1
+    return -1
+
+
 def py_fields(body: str) -> list[str | None]:
     """Split one CSV line body by hand: quotes, backslash escapes, empty as null."""
     out, i, n = [], 0, len(body)
     while True:
-        if i < n and body[i] == '"' and '"' in body[i + 1 :].replace('\\"', ""):
-            j, buf = i + 1, []
-            while body[j] != '"':
+        end = closing_quote(body, i) if i < n and body[i] == '"' else -1
+        if end >= 0:
+            buf, j = [], i + 1
+            while j < end:
                 if body[j] == "\\":
                     buf.append(body[j + 1])
                     j += 2
                 else:
                     buf.append(body[j])
                     j += 1
-            value, nxt = "".join(buf), body.find(",", j + 1)
+            value, nxt = "".join(buf), body.find(",", end + 1)
         else:
             nxt = body.find(",", i)
             value = body[i:] if nxt < 0 else body[i:nxt]
