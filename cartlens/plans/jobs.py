@@ -209,3 +209,37 @@ def run_export_readback(spark: SparkSession, root: str) -> DataFrame:
     folder = f"{new_run_dir(spark, 'export_readback')}/{reports.EXPORT_FOLDERS['products_per_department']}"
     export_csv(reports.products_per_department(t.departments, t.products), folder)
     return read_export(spark, folder)
+
+
+def _reports_over_feeds_sql(names: tuple[str, ...]) -> str:
+    tables = {
+        "departments": feeds.feed_scan_sql("departments"),
+        "aisles": feeds.feed_scan_sql("aisles"),
+        "products": feeds.feed_scan_sql("products"),
+        "shop_orders": feeds.feed_scan_sql("orders"),
+        "order_products": feeds.feed_scan_sql("order_products"),
+    }
+    ctes = ",\n".join(f"{name} AS ({sql})" for name, sql in tables.items())
+    sql = {
+        "products_per_department": reports.PRODUCTS_PER_DEPARTMENT_SQL,
+        "orders_per_weekday": reports.ORDERS_PER_WEEKDAY_SQL,
+        "first_purchase_products": reports.FIRST_PURCHASE_PRODUCTS_SQL,
+        "top_reordered_products": reports.TOP_REORDERED_PRODUCTS_SQL,
+        "first_in_cart_share": reports.FIRST_IN_CART_SHARE_SQL,
+    }
+    counts = "\nUNION ALL\n".join(
+        f"SELECT '{reports.EXPORT_FOLDERS[n]}' AS report, CAST(count(*) AS BIGINT) AS row_count FROM ({sql[n]})"
+        for n in names
+    )
+    return f"WITH {ctes}\n{counts}"
+
+
+# Rows per export folder when all five reports are computed from the feeds.
+ALL_REPORTS_FROM_FEEDS_SQL = _reports_over_feeds_sql(REPORT_ORDER)
+
+# Report 1 as read back from its CSV export: names trimmed, empty names null,
+# counts as 32-bit integers.
+EXPORT_READBACK_SQL = f"""
+SELECT NULLIF(trim(Department_Name), '') AS Department_Name, CAST(Products_Count AS INTEGER) AS Products_Count
+FROM ({reports.PRODUCTS_PER_DEPARTMENT_SQL})
+"""

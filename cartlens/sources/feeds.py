@@ -265,7 +265,8 @@ def _typed_sql(i: int, field) -> str:
     return value
 
 
-def _scan_sql(feed: str) -> str:
+def feed_scan_sql(feed: str) -> str:
+    """SQL typing one feed's lines by position, as `parse_feed` does."""
     schema = FEED_SCHEMAS[feed]
     columns = ", ".join(f"{_typed_sql(i, f)} AS {f.name}" for i, f in enumerate(schema.fields))
     return f"SELECT file_name, line_no, {columns} FROM ({_decoded_lines_sql(feed)})"
@@ -298,8 +299,8 @@ def _reason_sql(feed: str) -> str:
     )
 
 
-CSV_SCAN_PRODUCTS_SQL = _scan_sql("products")
-CSV_SCAN_ORDER_LINES_SQL = _scan_sql("order_products")
+CSV_SCAN_PRODUCTS_SQL = feed_scan_sql("products")
+CSV_SCAN_ORDER_LINES_SQL = feed_scan_sql("order_products")
 VALIDATE_FEED_ROWS_SQL = "\nUNION ALL\n".join(
     f"SELECT * FROM (SELECT file_name, line_no, '{feed}' AS feed, {_reason_sql(feed)} AS reason "
     f"FROM ({_decoded_lines_sql(feed)})) WHERE reason IS NOT NULL"
@@ -309,7 +310,7 @@ LOAD_FEED_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{feed}' AS feed, CAST(count(*) AS BIGINT) AS rows, "
     f"CAST(count(*) - count({schema.names[0]}) AS BIGINT) AS null_keys, "
     f"CAST(sum(CAST({schema.names[0]} AS DECIMAL(38,0))) AS DECIMAL(38,0)) AS key_sum "
-    f"FROM ({_scan_sql(feed)}) "
+    f"FROM ({feed_scan_sql(feed)}) "
     f"HAVING (SELECT count(*) FROM feed_lines WHERE split_part(file_name, '/', 1) = '{feed}') > 0"
     for feed, schema in FEED_SCHEMAS.items()
 )

@@ -102,3 +102,12 @@ def test_work_dir_in_local_mode(spark):
     folder = work_dir(spark)
     assert folder
     assert new_run_dir(spark, "x").startswith(folder + "/cartlens/x/")
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_job_and_readback_match_sql(spark, request, folder):
+    from tests.helpers import assert_matches_sql
+
+    root = request.getfixturevalue(folder)
+    assert_matches_sql(spark, jobs.run_all_reports(spark, root), root, jobs.ALL_REPORTS_FROM_FEEDS_SQL)
+    assert_matches_sql(spark, jobs.run_export_readback(spark, root), root, jobs.EXPORT_READBACK_SQL)
