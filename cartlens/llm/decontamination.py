@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm.corpus import documents
-from cartlens.llm.textscan import mix, shingle_hashes, text_buffer, word_hashes
+from cartlens.llm.textscan import MinHasher, shingle_hashes, text_buffer, word_hashes
 from cartlens.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -29,24 +29,7 @@ MIN_CONTAINMENT = 0.8
 HASHES = 48
 ITEMS_AT_ONCE = 20_000  # test items searched for in one pass over the documents
 SMALLEST_CLASS = 8
-HASHED_AT_ONCE = 1 << 16  # shingles; keeps the temporary arrays in cache
-
-HASH_SALTS = mix(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
-HASH_FACTORS = mix(HASH_SALTS + np.uint64(1)) | np.uint64(1)
-
-
-def grouped_minima(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """MinHash values, one row per hash function, of the runs beginning at ``starts``."""
-    out = np.empty((HASHES, len(starts)), np.uint64)
-    first = 0
-    while first < len(starts):
-        last = max(first + 1, int(np.searchsorted(starts, starts[first] + HASHED_AT_ONCE, "right")) - 1)
-        last = len(starts) if starts[-1] - starts[first] < HASHED_AT_ONCE else last
-        part = shingles[starts[first] : starts[last] if last < len(starts) else None]
-        for k in range(HASHES):
-            out[k, first:last] = np.minimum.reduceat((part ^ HASH_SALTS[k]) * HASH_FACTORS[k], starts[first:last] - starts[first])
-        first = last
-    return out
+MIN_HASH = MinHasher(HASHES)
 
 
 def block_starts(bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +63,7 @@ class ItemIndex:
                 own = items[classes == width]
                 sets = [self.sets[i] for i in own]
                 starts = np.cumsum([0, *map(len, sets)])[:-1]
-                values = grouped_minima(np.concatenate(sets), starts)
+                values = MIN_HASH.minima(np.concatenate(sets), starts)
                 order = np.argsort(values, axis=1)
                 self.classes[size, int(width)] = (np.take_along_axis(values, order, 1), own[order])
 
@@ -93,7 +76,7 @@ class ItemIndex:
             if words != size or not len(starts):
                 continue
             if finer is None:
-                finer = grouped_minima(shingles, starts)
+                finer = MIN_HASH.minima(shingles, starts)
             else:  # widths are powers of two, so larger blocks are made of whole smaller ones
                 finer = np.minimum.reduceat(finer, np.searchsorted(finer_starts, starts), axis=1)
             finer_starts = starts

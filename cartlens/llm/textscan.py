@@ -139,3 +139,30 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
                 value = value * multiplier + word
         out[out_bounds[i]] = mix(np.array([value], np.uint64))[0]
     return out, out_bounds
+
+
+class MinHasher:
+    """A family of hash functions and the smallest value of each over sets of shingles."""
+
+    AT_ONCE = 1 << 16  # shingles hashed at once; keeps the temporary arrays in cache
+
+    def __init__(self, hashes: int):
+        self.salts = mix(np.arange(1, hashes + 1, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
+        self.factors = mix(self.salts + np.uint64(1)) | np.uint64(1)
+
+    def minima(self, shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """One row per hash function, one column per run of shingles.
+
+        Runs begin at ``starts`` (strictly rising) and end where the next begins.
+        """
+        out = np.empty((len(self.salts), len(starts)), np.uint64)
+        ends = np.append(starts[1:], len(shingles))
+        first = 0
+        while first < len(starts):
+            last = max(first + 1, int(np.searchsorted(ends, starts[first] + self.AT_ONCE, "right")))
+            part = shingles[starts[first] : ends[last - 1]]
+            places = starts[first:last] - starts[first]
+            for k, (salt, factor) in enumerate(zip(self.salts, self.factors)):
+                out[k, first:last] = np.minimum.reduceat((part ^ salt) * factor, places)
+            first = last
+        return out
