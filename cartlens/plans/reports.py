@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from cartlens.functions.measures import ratio_percent
 from cartlens.operators.aggregates import count_by_key
 from cartlens.operators.relations import department_products, keep_group_max
+from cartlens.session import work_dir
+from cartlens.sources.csv_files import export_csv
 from cartlens.sources.tables import BasketTables
 
 # Export folder of each report, as the batch job names them.
@@ -224,18 +226,28 @@ ORDER BY Aisle_Name NULLS FIRST
 # Runners over a folder of Parquet tables, one per report.
 
 
+def exported(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+    """Export a report to its folder in the shared work folder, replacing the last export, and return it.
+
+    The report is computed once: the result is cached for the export and the caller.
+    """
+    report = report.persist()
+    export_csv(report, f"{work_dir(spark)}/cartlens/exports/{EXPORT_FOLDERS[name]}")
+    return report
+
+
 def run_products_per_department(spark: SparkSession, root: str) -> DataFrame:
     t = BasketTables.from_parquet(spark, root)
-    return products_per_department(t.departments, t.products)
+    return exported(spark, "products_per_department", products_per_department(t.departments, t.products))
 
 
 def run_orders_per_weekday(spark: SparkSession, root: str) -> DataFrame:
-    return orders_per_weekday(BasketTables.from_parquet(spark, root).orders)
+    return exported(spark, "orders_per_weekday", orders_per_weekday(BasketTables.from_parquet(spark, root).orders))
 
 
 def run_first_purchase_products(spark: SparkSession, root: str) -> DataFrame:
     t = BasketTables.from_parquet(spark, root)
-    return first_purchase_products(t.departments, t.products, t.order_products)
+    return exported(spark, "first_purchase_products", first_purchase_products(t.departments, t.products, t.order_products))
 
 
 def run_reorder_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -245,7 +257,7 @@ def run_reorder_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def run_top_reordered_products(spark: SparkSession, root: str) -> DataFrame:
     t = BasketTables.from_parquet(spark, root)
-    return top_reordered_products(t.departments, t.products, t.order_products)
+    return exported(spark, "top_reordered_products", top_reordered_products(t.departments, t.products, t.order_products))
 
 
 def run_products_per_aisle(spark: SparkSession, root: str) -> DataFrame:
@@ -254,4 +266,4 @@ def run_products_per_aisle(spark: SparkSession, root: str) -> DataFrame:
 
 def run_first_in_cart_share(spark: SparkSession, root: str) -> DataFrame:
     t = BasketTables.from_parquet(spark, root)
-    return first_in_cart_share(t.aisles, t.products, t.order_products)
+    return exported(spark, "first_in_cart_share", first_in_cart_share(t.aisles, t.products, t.order_products))

@@ -32,7 +32,10 @@ from cartlens.schemas import FEED_SCHEMAS
 
 # A field after a separating comma: either a double-quoted run in which a
 # backslash escapes the next character, or any run of non-comma characters.
-FIELD_PATTERN = r',("(?:[^"\\]|\\.)*"|[^,]*)'
+# A quote that never closes takes the rest of the line, as in Spark's reader.
+# Possessive repeats never step back, so a field may have any length.
+QUOTED_PATTERN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+FIELD_PATTERN = f",({QUOTED_PATTERN}?|[^,]*)"
 INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 # Fields that must lie in a range, per feed: (column, lowest, highest), with
@@ -59,10 +62,15 @@ def split_fields(body: Column) -> Column:
 
 
 def decode_field(raw: Column) -> Column:
-    """A raw field's value: quotes removed, ``\\"`` unescaped, empty as null."""
-    quoted = raw.startswith('"') & (F.length(raw) >= 2)
-    unquoted = F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), r'\\(.)', "$1")
-    value = F.when(quoted, unquoted).otherwise(raw)
+    """A raw field's value: quotes removed and unescaped, empty as null.
+
+    Inside quotes a backslash escapes a quote or a backslash and is an
+    ordinary character before anything else.
+    """
+    closed = raw.rlike(rf"^{QUOTED_PATTERN}\z")
+    inner = F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), r'\\(["\\])', "$1")
+    opened = F.substring(raw, F.lit(2), F.length(raw))
+    value = F.when(closed, inner).when(raw.startswith('"'), opened).otherwise(raw)
     return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
 
