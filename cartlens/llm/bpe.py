@@ -175,7 +175,7 @@ class PairEncoder:
         """Token ids of each text; special tokens written in a text keep their ids."""
         texts = texts.cast(pa.string()).fill_null("")
         lists = pc.utf8_split_whitespace(texts)
-        pieces, counts = lists.flatten(), pc.list_value_length(lists).to_numpy()
+        pieces, counts = lists.flatten(), np.array(pc.list_value_length(lists))
         edges = pc.equal(pc.binary_length(pieces), 0)
         if pc.any(edges).as_py():  # white space at a text's ends leaves empty pieces
             filled = pc.invert(edges).to_numpy(zero_copy_only=False)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm.corpus import documents
-from cartlens.llm.textscan import MinHasher, shingle_hashes, text_buffer, word_hashes
+from cartlens.llm.textscan import MinHasher, shingle_hashes, small_batches, text_buffer, word_hashes
 from cartlens.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -122,7 +122,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, least: float = MIN_CON
         index = spark.sparkContext.broadcast(ItemIndex(held["item_id"].to_pylist(), held["text"].combine_chunks()))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 rows = np.array(list(index.value.contained(*text_buffer(batch.column(1)), least)), np.int64).reshape(-1, 4)
                 yield pa.RecordBatch.from_arrays(
                     [

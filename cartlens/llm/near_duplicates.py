@@ -26,11 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm.corpus import documents, stored
-from cartlens.llm.textscan import MinHasher, mix, shingle_hashes, text_buffer, word_hashes
+from cartlens.llm.textscan import MinHasher, mix, shingle_hashes, small_batches, text_buffer, word_hashes
 from cartlens.operators.components import connected_components
 
 SYMBOLS = 64
-FINE_SYMBOLS = 512  # of one byte, to sort out pairs before their sets are fetched
+FINE_SYMBOLS = 1024  # of one byte, to sort out pairs before their sets are fetched
 BLOCK = 512  # members of one key compared as a unit
 MISSED = 1e-4  # pairs at exactly the wanted similarity whose signatures are too far apart
 
@@ -62,7 +62,7 @@ def sign(docs: DataFrame, words: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = MinHasher(SYMBOLS)
-        for batch in batches:
+        for batch in small_batches(batches):
             shingles, bounds = shingle_sets(*text_buffer(batch.column(1)), words)
             sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(shingles)))
             squares = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles * shingles))))
@@ -114,10 +114,11 @@ def index_keys(signed: DataFrame, chunks: np.ndarray) -> DataFrame:
     return signed.select("id", "signature").mapInArrow(keys, "key long, id long")
 
 
-def close_pairs(members: DataFrame, percent: int) -> DataFrame:
+def close_pairs(members: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
     """Pairs (src, dst), each once, of different components that share a key and have close signatures.
 
-    ``members`` has key, id, component and the two signatures.  The members of a key
+    ``members`` has key, id and component; ``signatures`` has id, n_shingles and
+    the two signatures, which are attached last because they are large.  The members of a key
     are dealt into blocks of about BLOCK, and every two blocks of a key are
     compared as a unit of their own, so a key with very many members is
     spread over many tasks.  Only pairs that are close in both signatures
@@ -130,7 +131,8 @@ def close_pairs(members: DataFrame, percent: int) -> DataFrame:
     units = (
         members.join(blocks, "key")
         .select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "component", "signature", "fine")
+        .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "component")
+        .join(signatures, "id")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,6 +148,7 @@ def close_pairs(members: DataFrame, percent: int) -> DataFrame:
             held = None if batch is None else table.slice(done).combine_chunks().to_batches()[0]
             number = np.searchsorted(fresh, np.arange(done), "right")
             ids, component = table["id"].to_numpy()[:done], table["component"].to_numpy()[:done]
+            sizes = table["n_shingles"].to_numpy()[:done]
             symbols = np.frombuffer(b"".join(table["signature"].slice(0, done).to_pylist()), np.uint16).reshape(-1, SYMBOLS)
             fine = np.frombuffer(b"".join(table["fine"].slice(0, done).to_pylist()), np.uint8).reshape(-1, FINE_SYMBOLS)
             at, shift = np.arange(done), 0
@@ -153,7 +156,8 @@ def close_pairs(members: DataFrame, percent: int) -> DataFrame:
                 shift += 1
                 at = at[at + shift < done]
                 at = at[number[at] == number[at + shift]]
-                apart = at[component[at] != component[at + shift]]
+                less, more = np.minimum(sizes[at], sizes[at + shift]), np.maximum(sizes[at], sizes[at + shift])
+                apart = at[(component[at] != component[at + shift]) & (100 * less >= percent * more)]
                 near = apart[(symbols[apart] != symbols[apart + shift]).sum(axis=1) <= distance]
                 near = near[(fine[near] != fine[near + shift]).sum(axis=1) <= fine_distance]
                 near = near[first_key(symbols[near], symbols[near + shift], chunks) == unit[0][near]]
@@ -194,18 +198,9 @@ def near_duplicate_groups(docs: DataFrame, words: int, percent: int) -> DataFram
     meetings = keys.groupBy("key").agg(F.min("id").alias("center"), F.count("id").alias("members")).where("members > 1")
     members = stored(keys.join(meetings.select("key", "center"), "key"), "near-duplicate-members")
 
-    sizes = classes.select("id", "n_shingles")
-
-    def comparable(pairs: DataFrame) -> DataFrame:
-        """Pairs whose set sizes allow the wanted similarity."""
-        a = sizes.select(F.col("id").alias("src"), F.col("n_shingles").alias("size_a"))
-        b = sizes.select(F.col("id").alias("dst"), F.col("n_shingles").alias("size_b"))
-        near = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-        return pairs.join(a, "src").join(b, "dst").where(near).select("src", "dst")
-
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = MinHasher(SYMBOLS + FINE_SYMBOLS)
-        for batch in batches:
+        for batch in small_batches(batches):
             shingles, bounds = shingle_sets(*text_buffer(batch.column(1)), words)
             minima = hasher.minima(shingles, bounds[:-1])[SYMBOLS:]  # every set here has a shingle
             fine = [row.tobytes() for row in (minima >> np.uint64(20)).T.astype(np.uint8)]
@@ -218,7 +213,7 @@ def near_duplicate_groups(docs: DataFrame, words: int, percent: int) -> DataFram
         "near-duplicate-sets",
     )
     spokes = members.where("id != center").select(F.col("center").alias("src"), F.col("id").alias("dst")).distinct()
-    spokes = stored(comparable(spokes), "near-duplicate-spokes")
+    spokes = stored(spokes, "near-duplicate-spokes")
     links = stored(confirmed(spokes, sets, percent), "near-duplicate-links")
     groups = connected_components(links)
 
@@ -228,9 +223,9 @@ def near_duplicate_groups(docs: DataFrame, words: int, percent: int) -> DataFram
     )
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = stored(placed.join(split.select("key"), "key"), "near-duplicate-split")
-    signatures = classes.select("id", "signature").join(sets.select("id", "fine"), "id")
-    rest = close_pairs(placed.join(signatures, "id"), percent).join(spokes, ["src", "dst"], "left_anti")
-    rest = stored(comparable(rest), "near-duplicate-rest")
+    signatures = classes.select("id", "n_shingles", "signature").join(sets.select("id", "fine"), "id")
+    rest = close_pairs(placed, signatures, percent).join(spokes, ["src", "dst"], "left_anti")
+    rest = stored(rest, "near-duplicate-rest")
     late = stored(confirmed(rest, sets, percent), "near-duplicate-late-links")
     if not late.isEmpty():
         groups = connected_components(links.unionByName(late))

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm.corpus import documents, stored
-from cartlens.llm.textscan import BYTE_VALUES, mix, power_tables, text_buffer
+from cartlens.llm.textscan import BYTE_VALUES, mix, power_tables, small_batches, text_buffer
 
 MATCH = 400  # bytes
 ANCHOR = 32  # bytes hashed to choose anchors
@@ -95,7 +95,7 @@ def run_batch(ids: pa.Array, runs: list[np.ndarray]) -> pa.RecordBatch:
 
 def first_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All runs of all texts, of the first length."""
-    for batch in batches:
+    for batch in small_batches(batches):
         data, offsets = text_buffer(batch.column(1))
         made, held = [], 0
         for i in np.flatnonzero(np.diff(offsets) >= MATCH).tolist():
@@ -118,7 +118,7 @@ def shorter_runs(length: int):
     """Cuts the unsettled runs listed with each text (doc_id, text, runs) to ``length``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             data, offsets = text_buffer(batch.column(1))
             lists = batch.column(2)
             for i in range(batch.num_rows):
@@ -138,7 +138,7 @@ def shorter_runs(length: int):
 
 def remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Removes the strings that start in each text's repeated runs (doc_id, text, runs)."""
-    for batch in batches:
+    for batch in small_batches(batches):
         data, offsets = text_buffer(batch.column(1))
         out = []
         for i in range(batch.num_rows):

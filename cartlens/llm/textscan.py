@@ -17,6 +17,7 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 INVERSE = pow(BASE, -1, 1 << 64)
+BATCH = 4 << 20
 PIECE = 1 << 20  # bytes hashed at once: keeps the temporary arrays in cache
 
 SEPARATOR = np.zeros(256, bool)
@@ -68,6 +69,21 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], size: int = BATCH) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``size`` bytes of text (in the second column) each.
+
+    Arrays over words and shingles take many times the memory of the text.
+    A single text is never split.
+    """
+    for batch in batches:
+        ends = text_buffer(batch.column(1))[1]
+        first = 0
+        while first < batch.num_rows:
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + size, "right")) - 1)
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def _pieces(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray) -> Iterator[tuple[int, int]]:
     """Cut the buffer into pieces of about PIECE bytes, never inside a word."""
     start, n = 0, len(data)

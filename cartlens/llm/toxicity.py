@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm.corpus import documents, id_bucket
-from cartlens.llm.textscan import mix, text_buffer, word_hashes
+from cartlens.llm.textscan import mix, small_batches, text_buffer, word_hashes
 from cartlens.sources.tables import read_table
 
 BUCKET_BITS = 20  # hash space of the features, and so the largest possible model
-MAX_EXAMPLES = 12_000  # labelled documents the model is fitted on
+BIAS = 1 << BUCKET_BITS
+MAX_EXAMPLES = 6_000  # labelled documents the model is fitted on
 TOXIC_FROM = 0.3
 HELD_OUT_BUCKETS, HELD_OUT_BUCKET = 4, 2
 
@@ -59,8 +60,11 @@ def distinct_features(found: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray
 
 
 def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, settings: FtrlSettings = FtrlSettings()) -> tuple[np.ndarray, float]:
-    """Weights (dense, mostly zero) and bias from each example's distinct features."""
-    size = (1 << BUCKET_BITS) + 1  # the last coordinate is the bias
+    """Weights (dense, mostly zero) and bias from each example's distinct features.
+
+    Every example also lists BIAS, the coordinate after the last bucket.
+    """
+    size = BIAS + 1
     z, n = np.zeros(size), np.zeros(size)
 
     def weights(at) -> np.ndarray:
@@ -69,10 +73,9 @@ def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, settings: FtrlSetti
         return np.where(np.abs(own) <= settings.l1, 0.0, (np.sign(own) * settings.l1 - own) / step)
 
     order = np.random.default_rng(0)
-    with_bias = [np.append(e, size - 1) for e in examples]
     for _ in range(settings.epochs):
-        for i in order.permutation(len(with_bias)):
-            at = with_bias[i]
+        for i in order.permutation(len(examples)):
+            at = examples[i]
             w = weights(at)
             gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - labels[i]
             root = np.sqrt(n[at])
@@ -83,7 +86,7 @@ def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, settings: FtrlSetti
 
 
 def training_examples(labelled: DataFrame, max_examples: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Distinct features and labels of at most about ``max_examples`` documents.
+    """Distinct features, BIAS included, and labels of at most about ``max_examples`` documents.
 
     ``labelled`` has doc_id, text and label.  With more labelled documents
     than the bound, a hash of the id picks an even sample of them.
@@ -93,9 +96,10 @@ def training_examples(labelled: DataFrame, max_examples: int) -> tuple[list[np.n
     picked = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found, owners = distinct_features(*features(*text_buffer(batch.column(1))))
-            bounds = np.searchsorted(owners, np.arange(batch.num_rows + 1)).astype(np.int32)
+            bounds = np.searchsorted(owners, np.arange(batch.num_rows + 1))
+            found, bounds = np.insert(found, bounds[1:], BIAS), (bounds + np.arange(len(bounds))).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(found, pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column(0), lists, batch.column(2)], ["doc_id", "features", "label"])
 
@@ -118,7 +122,7 @@ def score_documents(docs: DataFrame, weights: np.ndarray, bias: float) -> DataFr
         at, own = model.value
         dense = np.zeros(1 << BUCKET_BITS, np.float32)
         dense[at] = own
-        for batch in batches:
+        for batch in small_batches(batches):
             found, owners = features(*text_buffer(batch.column(1)))
             weighted = dense[found] != 0
             found, owners = distinct_features(found[weighted], owners[weighted])
