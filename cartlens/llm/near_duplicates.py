@@ -10,8 +10,9 @@ that symbol out, so every such pair meets under at least one key.
 
 Pairs that meet are confirmed on their full shingle sets.  Groups are never
 expanded into all their pairs: documents with equal sets stand for one, each
-meeting place first links its members to one of them, and only members that
-are still in different groups are compared with each other afterwards.
+meeting place first links its members to one of them, then along a spanning
+forest of likely pairs, and only members that are still in different groups
+are compared with each other afterwards.
 """
 
 from __future__ import annotations
@@ -114,18 +115,14 @@ def index_keys(signed: DataFrame, chunks: np.ndarray) -> DataFrame:
     return signed.select("id", "signature").mapInArrow(keys, "key long, id long")
 
 
-def close_pairs(members: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
-    """Pairs (src, dst), each once, of different components that share a key and have close signatures.
-
-    ``members`` has key, id and component; ``signatures`` has id, n_shingles and
-    the two signatures, which are attached last because they are large.  The members of a key
-    are dealt into blocks of about BLOCK, and every two blocks of a key are
-    compared as a unit of their own, so a key with very many members is
-    spread over many tasks.  Only pairs that are close in both signatures
-    leave a task.
+def comparison_units(members: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Members of one key that are compared with each other, in adjacent rows of one task.
+
+    ``members`` has key, id and component; ``signatures`` is attached by id
+    and last, because it is large.  The members of a key are dealt into blocks of about
+    BLOCK, and every two blocks of a key are a unit (key, low, high), so a key
+    with very many members is spread over many tasks.
     """
-    distance, fine_distance = signature_distance(percent), signature_distance(percent, FINE_SYMBOLS)
-    chunks = chunk_of_symbol(distance)
     blocks = members.groupBy("key").agg(F.ceil(F.count("id") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     units = (
@@ -134,39 +131,98 @@ def close_pairs(members: DataFrame, signatures: DataFrame, percent: int) -> Data
         .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "component")
         .join(signatures, "id")
     )
+    return units.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "id")
+
+
+def whole_units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows of complete units, and the number of each row's unit."""
+    held = None
+    for batch in chain(batches, [None]):
+        table = pa.Table.from_batches([b for b in (held, batch) if b is not None])
+        if not table.num_rows:
+            continue
+        table = table.combine_chunks()
+        unit = np.stack([table[c].to_numpy() for c in ("key", "low", "high")])
+        fresh = np.flatnonzero((unit[:, 1:] != unit[:, :-1]).any(axis=0)) + 1
+        done = table.num_rows if batch is None else int(fresh[-1]) if len(fresh) else 0
+        held = None if batch is None else table.slice(done).combine_chunks().to_batches()[0]
+        yield table.slice(0, done), np.searchsorted(fresh, np.arange(done), "right")
+
+
+def pairs_apart(number: np.ndarray, sizes: np.ndarray, component: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int]]:
+    """(places, shift): each place and the one ``shift`` later are a pair of one unit that may be linked.
+
+    ``component`` is read anew for every shift, so a caller may merge components on the way.
+    """
+    at, shift = np.arange(len(number)), 0
+    while len(at):
+        shift += 1
+        at = at[at + shift < len(number)]
+        at = at[number[at] == number[at + shift]]
+        less, more = np.minimum(sizes[at], sizes[at + shift]), np.maximum(sizes[at], sizes[at + shift])
+        yield at[(component[at] != component[at + shift]) & (100 * less >= percent * more)], shift
+
+
+def pair_batch(ids: np.ndarray, places: np.ndarray, shift: int) -> pa.RecordBatch:
+    ends = np.sort(np.stack([ids[places], ids[places + shift]]), axis=0)
+    return pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], ["src", "dst"])
+
+
+def signature_rows(column: pa.ChunkedArray, symbols: int, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(-1, symbols)
+
+
+def likely_forest(members: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """Pairs (src, dst) that probably have the wanted similarity and join different components.
+
+    A pair is left out where pairs already chosen by its task connect its
+    ends, so a key gives fewer pairs than it has members.
+    """
+    expected = SYMBOLS * (100 - percent) // 100  # differing symbols of a pair of exactly this similarity
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, number in whole_units(batches):
+            ids, component = table["id"].to_numpy(), table["component"].to_numpy().copy()
+            symbols = signature_rows(table["signature"], SYMBOLS, np.uint16)
+            for apart, shift in pairs_apart(number, table["n_shingles"].to_numpy(), component, percent):
+                chosen = []
+                for place in apart[(symbols[apart] != symbols[apart + shift]).sum(axis=1) <= expected]:
+                    if component[place] != component[place + shift]:
+                        component[component == component[place + shift]] = component[place]
+                        chosen.append(place)
+                if chosen:
+                    yield pair_batch(ids, np.array(chosen), shift)
+
+    return comparison_units(members, signatures).mapInArrow(choose, "src long, dst long").distinct()
+
+
+def close_pairs(members: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """All pairs (src, dst), each once, of different components that share a key and are close in both signatures."""
+    distance, fine_distance = signature_distance(percent), signature_distance(percent, FINE_SYMBOLS)
+    chunks = chunk_of_symbol(distance)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in chain(batches, [None]):
-            table = pa.Table.from_batches([b for b in (held, batch) if b is not None])
-            if not table.num_rows:
-                continue
-            table = table.combine_chunks()
-            unit = np.stack([table[c].to_numpy() for c in ("key", "low", "high")])
-            fresh = np.flatnonzero((unit[:, 1:] != unit[:, :-1]).any(axis=0)) + 1
-            done = table.num_rows if batch is None else int(fresh[-1]) if len(fresh) else 0
-            held = None if batch is None else table.slice(done).combine_chunks().to_batches()[0]
-            number = np.searchsorted(fresh, np.arange(done), "right")
-            ids, component = table["id"].to_numpy()[:done], table["component"].to_numpy()[:done]
-            sizes = table["n_shingles"].to_numpy()[:done]
-            symbols = np.frombuffer(b"".join(table["signature"].slice(0, done).to_pylist()), np.uint16).reshape(-1, SYMBOLS)
-            fine = np.frombuffer(b"".join(table["fine"].slice(0, done).to_pylist()), np.uint8).reshape(-1, FINE_SYMBOLS)
-            at, shift = np.arange(done), 0
-            while len(at):  # compare every member with the one ``shift`` places later in its unit
-                shift += 1
-                at = at[at + shift < done]
-                at = at[number[at] == number[at + shift]]
-                less, more = np.minimum(sizes[at], sizes[at + shift]), np.maximum(sizes[at], sizes[at + shift])
-                apart = at[(component[at] != component[at + shift]) & (100 * less >= percent * more)]
-                near = apart[(symbols[apart] != symbols[apart + shift]).sum(axis=1) <= distance]
+        for table, number in whole_units(batches):
+            ids, keys = table["id"].to_numpy(), table["key"].to_numpy()
+            symbols = signature_rows(table["signature"], SYMBOLS, np.uint16)
+            fine = signature_rows(table["fine"], FINE_SYMBOLS, np.uint8)
+            for near, shift in pairs_apart(number, table["n_shingles"].to_numpy(), table["component"].to_numpy(), percent):
+                near = near[(symbols[near] != symbols[near + shift]).sum(axis=1) <= distance]
                 near = near[(fine[near] != fine[near + shift]).sum(axis=1) <= fine_distance]
-                near = near[first_key(symbols[near], symbols[near + shift], chunks) == unit[0][near]]
+                near = near[first_key(symbols[near], symbols[near + shift], chunks) == keys[near]]
                 if len(near):
-                    ends = np.sort(np.stack([ids[near], ids[near + shift]]), axis=0)
-                    yield pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], ["src", "dst"])
+                    yield pair_batch(ids, near, shift)
+
+    return comparison_units(members, signatures).mapInArrow(compare, "src long, dst long")
 
-    dealt = units.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-    return dealt.mapInArrow(compare, "src long, dst long")
+
+def still_split(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """(key, id, component) of all members of keys whose members are in different components."""
+    placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        "key", "id", F.coalesce("component", "id").alias("component")
+    )
+    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return stored(placed.join(split.select("key"), "key"), "near-duplicate-split")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -217,16 +273,15 @@ def near_duplicate_groups(docs: DataFrame, words: int, percent: int) -> DataFram
     links = stored(confirmed(spokes, sets, percent), "near-duplicate-links")
     groups = connected_components(links)
 
-    # Members of one meeting place that are still in different groups.
-    placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "id", F.coalesce("component", "id").alias("component")
-    )
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = stored(placed.join(split.select("key"), "key"), "near-duplicate-split")
-    signatures = classes.select("id", "n_shingles", "signature").join(sets.select("id", "fine"), "id")
-    rest = close_pairs(placed, signatures, percent).join(spokes, ["src", "dst"], "left_anti")
-    rest = stored(rest, "near-duplicate-rest")
-    late = stored(confirmed(rest, sets, percent), "near-duplicate-late-links")
+    split, short = still_split(members, groups), classes.select("id", "n_shingles", "signature")
+    forest = likely_forest(split, short, percent).join(spokes, ["src", "dst"], "left_anti")
+    forest = stored(forest, "near-duplicate-forest")
+    links = stored(links.unionByName(confirmed(forest, sets, percent)), "near-duplicate-links")
+    groups = connected_components(links)
+
+    split, tried = still_split(split.select("key", "id"), groups), spokes.unionByName(forest)
+    rest = close_pairs(split, short.join(sets.select("id", "fine"), "id"), percent).join(tried, ["src", "dst"], "left_anti")
+    late = stored(confirmed(stored(rest, "near-duplicate-rest"), sets, percent), "near-duplicate-late-links")
     if not late.isEmpty():
         groups = connected_components(links.unionByName(late))
 
