@@ -3,15 +3,11 @@
 Sketches replace exact distinct counts and quantiles where a few percent of
 error buys a bounded, mergeable per-task state: HyperLogLog++ for distinct
 counts and Greenwald-Khanna summaries for percentiles.  Heavy hitters are
-found with a two-pass candidate filter that keeps the shuffle tiny and the
-final counts exact.
+counted exactly, which costs one row per task and product.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,41 +37,14 @@ def run_approx_first_in_cart_share(spark: SparkSession, root: str) -> DataFrame:
     return approx_first_in_cart_share(t.aisles, t.products, t.order_products)
 
 
-def _local_heavy_hitters(share: float):
-    """Per partition, the product ids holding at least ``share`` of its rows."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            part = batch["product_id"].value_counts(dropna=False)
-            counts = part if counts is None else counts.add(part, fill_value=0)
-        if counts is None or rows == 0:
-            return
-        keep = counts[counts >= share * rows]
-        yield pd.DataFrame({"product_id": keep.index.astype("Int64")})
-
-    return run
-
-
 def approx_top_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
     """Products holding at least ``share`` of all order lines, with their share.
 
-    Pass 1: every task counts its own rows and keeps only the products with
-    at least ``share`` of them; a product with that share overall has it in
-    at least one task, so no heavy hitter is missed, and each task sends at
-    most ``1 / share`` candidates.  Pass 2 counts the candidates' lines
-    exactly (a semi-join against the small candidate set), so the shares are
-    exact and the output holds exactly the products at or above ``share``.
+    Every task counts its own rows before the shuffle, so a product with very
+    many lines sends one row per task.  The shares are exact.
     """
-    candidates = (
-        lines.select("product_id")
-        .mapInPandas(_local_heavy_hitters(share), "product_id long")
-        .distinct()
-    )
     total = lines.select(F.count(F.lit(1))).scalar()
-    counted = count_by_key(lines.select("product_id").join(candidates, "product_id", "left_semi"), "product_id", name="lines")
+    counted = count_by_key(lines, "product_id", name="lines")
     return counted.where(F.col("lines") >= F.lit(share) * total).select(
         "product_id", (F.col("lines") / total).cast("double").alias("share")
     )
