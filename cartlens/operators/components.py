@@ -21,9 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = both.groupBy(F.col("src").alias("node")).agg(F.least("src", F.min("dst")).alias("component"))
+    labels = both.groupBy(F.col("src").alias("node")).agg(F.least("src", F.min("dst")).alias("component")).checkpoint()
     while True:
-        labels = labels.checkpoint()
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.min("component").alias("offer")
         )
