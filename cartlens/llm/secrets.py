@@ -20,14 +20,24 @@ from pyspark.sql.column import Column
 from cartlens.llm.corpus import stored
 
 CANDIDATE = r"^(?=.*(?:\d|[A-Z]{16})).*[A-Za-z0-9+/_\-]{16,}"
-VALUE = r"([A-Za-z0-9+/_\-]{16,})[^A-Za-z0-9+/_\-]*$"
+VALUE = r"(?=[+/_\-]*[A-Za-z0-9])[A-Za-z0-9+/_\-]{16,}"
+VALUE_EDGE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z0-9+/_\-]{16})|(?<=[A-Za-z0-9+/_\-]{16})(?![A-Za-z0-9+/_\-])"
+FIELD_START = r"[\p{L}\p{N}].*[,;&{}|]"  # an earlier field of the same token, as in a=1;b=2
+CONTEXT = 100  # characters looked at on each side of a value inside its token
 CREDENTIAL_WORDS = r"(?i)(pass|pwd|secret|token|key|auth|credential|bearer)"
 SAMPLE_PATHS = r"(?i)(test|example|sample|fixture|mock|doc)"
 MAX_FINDINGS = 20_000  # labelled findings the forest is trained on
 FEATURES = [
-    "length", "digits", "class_changes", "unusual_pairs", "dictionary_coverage",
-    "sample_path", "credential_before", "assigned", "word_after",
-]
+    "length",
+    "digits",
+    "class_changes",
+    "unusual_pairs",
+    "dictionary_coverage",
+    "sample_path",
+    "credential_before",
+    "assigned",
+    "word_after",
+]
 
 
 def grams(text: Column, size: int) -> Column:
@@ -37,13 +47,14 @@ def grams(text: Column, size: int) -> Column:
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """(doc_id, place, path, before, name, value, after) of every candidate token.
+    """(doc_id, place, part, path, before, name, value, after) of every candidate value.
 
-    ``place`` is the number of the token in the text, ``name`` what stands in
-    front of the value inside the token (as in ``name=value``), ``before``
-    the two tokens ahead.  Null and empty texts have no candidates.
+    ``place`` is the number of the token in the text.  A token such as a line
+    of minified JSON may hold many values: ``part`` numbers the pieces into
+    which the values cut it.  ``name`` is what stands in front of the value in
+    its field of the token (as in ``name=value``), ``before`` the two tokens
+    ahead of the first field.  Null and empty texts have no candidates.
     """
-    tokens = F.split("text", r"\s+")
     found = F.filter(
         F.transform(
             "tokens",
@@ -51,7 +62,7 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
                 (F.length(w) >= 16) & w.rlike(CANDIDATE),
                 F.struct(
                     i.alias("place"),
-                    w.alias("token"),
+                    F.split(w, VALUE_EDGE).alias("parts"),
                     F.concat_ws(" ", F.get("tokens", i - 2), F.get("tokens", i - 1)).alias("before"),
                     F.coalesce(F.get("tokens", i + 1), F.lit("")).alias("after"),
                 ),
@@ -59,14 +70,27 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         ),
         lambda c: c.isNotNull(),
     )
-    value = F.regexp_extract("c.token", VALUE, 1)
+
+    def part(steps: int) -> Column:
+        return F.coalesce(F.get("c.parts", F.col("part") + steps), F.lit(""))
+
     return (
-        docs.select("doc_id", F.coalesce(F.col(path), F.lit("")).alias("path"), tokens.alias("tokens"))
+        docs.select("doc_id", F.coalesce(F.col(path), F.lit("")).alias("path"), F.split("text", r"\s+").alias("tokens"))
         .select("doc_id", "path", F.explode(found).alias("c"))
-        .select("doc_id", "c.place", "path", "c.before", value.alias("value"), "c.after", "c.token")
-        .where("value != ''")
-        .withColumn("name", F.expr("substring(token, 1, instr(token, value) - 1)"))
-        .drop("token")
+        .select("doc_id", "path", "c", F.posexplode("c.parts").alias("part", "value"))
+        .where(F.col("value").rlike(f"^{VALUE}$"))
+        .withColumn("ahead", F.right(F.concat(part(-2), part(-1)), F.lit(CONTEXT)))
+        .withColumn("rest", F.left(F.concat(part(1), part(2)), F.lit(CONTEXT)))
+        .select(
+            "doc_id",
+            "c.place",
+            "part",
+            "path",
+            F.when(F.col("ahead").rlike(FIELD_START), "").otherwise(F.col("c.before")).alias("before"),
+            F.regexp_extract("ahead", r"[^,;&{}|]*$", 0).alias("name"),
+            "value",
+            F.when(F.col("rest").rlike(r"[\p{L}\p{N}]"), F.col("rest")).otherwise(F.col("c.after")).alias("after"),
+        )
     )
 
 
@@ -105,12 +129,12 @@ def describe(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
 def train_forest(findings: DataFrame, dictionary: DataFrame, max_findings: int = MAX_FINDINGS) -> PipelineModel:
     """A forest from labelled findings: the columns of `find_candidates` and ``label`` (1 secret, 0 not).
 
-    With more than ``max_findings`` findings, a hash of doc_id and place picks
-    an even sample.  Findings of both labels are needed.
+    With more than ``max_findings`` findings, a hash of doc_id, place and
+    part picks an even sample.  Findings of both labels are needed.
     """
     findings = stored(findings.where("label IS NOT NULL"), "labelled-findings")
     share = min(1.0, max_findings / max(1, findings.count()))
-    picked = findings.where(F.pmod(F.xxhash64("doc_id", "place"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    picked = findings.where(F.pmod(F.xxhash64("doc_id", "place", "part"), F.lit(1 << 30)) < int(share * (1 << 30)))
     forest = RandomForestClassifier(numTrees=30, maxDepth=6, minInstancesPerNode=2, seed=7, labelCol="label")
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features")
     rows = describe(picked, dictionary).withColumn("label", F.col("label").cast("double"))
@@ -120,13 +144,14 @@ def train_forest(findings: DataFrame, dictionary: DataFrame, max_findings: int =
 def scan_secrets(
     docs: DataFrame, findings: DataFrame, dictionary: DataFrame, path: str = "source", secret_from: float = 0.5
 ) -> DataFrame:
-    """(doc_id, place, length, value_sha256, score, is_secret) of every candidate in ``docs``."""
+    """(doc_id, place, part, length, value_sha256, score, is_secret) of every candidate in ``docs``."""
     model = train_forest(findings, dictionary)
     judged = model.transform(describe(find_candidates(docs, path), dictionary))
     score = vector_to_array("probability")[1]
     return judged.select(
         "doc_id",
         "place",
+        "part",
         F.col("length").cast("int").alias("length"),
         F.sha2("value", 256).alias("value_sha256"),
         score.alias("score"),
