@@ -1,6 +1,7 @@
 """Secrets in documents, with a random forest that removes false positives.
 
-Every long token with digits or capitals is a candidate.  A forest trained on
+Every run of 16 or more letters, digits and ``+/_-`` is a candidate, also long
+words, since a key or passphrase may have letters only.  A forest trained on
 labelled findings judges candidates by their length, their transitions
 between characters, how much of them a dictionary explains, the path of the
 document and the neighbouring words.  Secrets themselves never leave the
@@ -19,7 +20,6 @@ from pyspark.sql.column import Column
 
 from cartlens.llm.corpus import stored
 
-CANDIDATE = r"^(?=.*(?:\d|[A-Z]{16})).*[A-Za-z0-9+/_\-]{16,}"
 VALUE = r"(?=[+/_\-]*[A-Za-z0-9])[A-Za-z0-9+/_\-]{16,}"
 VALUE_EDGE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z0-9+/_\-]{16})|(?<=[A-Za-z0-9+/_\-]{16})(?![A-Za-z0-9+/_\-])"
 FIELD_START = r"[\p{L}\p{N}].*[,;&{}|]"  # an earlier field of the same token, as in a=1;b=2
@@ -59,7 +59,7 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         F.transform(
             "tokens",
             lambda w, i: F.when(
-                (F.length(w) >= 16) & w.rlike(CANDIDATE),
+                (F.length(w) >= 16) & w.rlike(VALUE),
                 F.struct(
                     i.alias("place"),
                     F.split(w, VALUE_EDGE).alias("parts"),
