@@ -3,27 +3,35 @@
 Documents and license templates are cut into overlapping windows of word
 shingles.  A window and a template that share a MinHash band make a
 candidate, which the exact share of the template's shingles found in the
-document confirms.
+document confirms.  Licenses share long passages: a match counts only if no
+better match of another license explains everything it found.  So a text that
+holds both the two-clause and the three-clause BSD license reports the latter.
 
 A band is one MinHash value.  A window holds WINDOW shingles and every shingle
 lies in WINDOW / STEP windows, so even a template of one shingle resembles two
 windows by 1/4 and is missed with probability 0.75**(2 * BANDS), 1 in 10,000.
-Longer templates contribute a window at every place and meet equal windows.
+Longer templates contribute a window at every place and meet equal windows.  Of
+a long template only the beginning is looked up: it has 2 * WINDOW shingles more
+than a match may lack, so every match shares at least that many with it.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
+from math import ceil
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.column import Column
 
-from cartlens.llm.corpus import documents
+from cartlens.llm.corpus import documents, stored
 
 SHINGLE_WORDS = 5
 WINDOW, STEP = 4, 2  # shingles
 BANDS = 16
+LONG_WORD = 7  # letters
 MIN_CONTAINMENT = 0.9  # versions of one license differ in a single word
 
 # Short notices by which works commonly name their license: (SPDX identifier, notice).
@@ -43,6 +51,45 @@ NOTICES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
 ]
 
+# What source files say above their code: (SPDX identifier, name, version).
+GNU_LICENSES = [
+    ("GPL-1.0", "GNU General Public License", "1"),
+    ("GPL-2.0", "GNU General Public License", "2"),
+    ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.0", "GNU Library General Public License", "2"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+]
+GNU_HEADERS = [
+    (
+        "-or-later",
+        "free software: you can redistribute it and/or modify it under the terms of the {name} as published by the "
+        "Free Software Foundation, either version {version} of the License, or (at your option) any later version",
+    ),
+    (
+        "-only",
+        "free software: you can redistribute it and/or modify it under the terms of the {name} as published by the "
+        "Free Software Foundation, version {version}",
+    ),
+    (
+        "-only",
+        "free software: you can redistribute it and/or modify it under the terms of the {name} version {version} "
+        "as published by the Free Software Foundation",
+    ),
+]
+TEXTS = Path(__file__).with_name("license_texts")  # full texts, named by SPDX identifier
+
+
+def license_templates() -> list[tuple[str, str]]:
+    """(SPDX identifier, text) of short notices, standard file headers and full license texts."""
+    headers = [
+        (spdx + suffix, header.format(name=name, version=version))
+        for spdx, name, version in GNU_LICENSES
+        for suffix, header in GNU_HEADERS
+    ]
+    return NOTICES + headers + [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once per row, also where ``use`` needs it for every element."""
@@ -84,18 +131,24 @@ def band_keys(own: Column, step: int) -> Column:
     return once(once(own, windows), keys)
 
 
-def hitting_words(templates: DataFrame) -> list[str]:
-    """Words of which every shingle of every template has at least one.
+def hitting_words(templates: DataFrame, least: float) -> list[str]:
+    """Words of which every document that matches a template has at least one.
 
-    A document without any of them shares no shingle with a template.  Longer
-    words are preferred, as they are rarer in prose.
+    A match may lack a share of 1 - ``least`` of the template's shingles, so
+    the words must lie in more of its shingles than that.  Long words are
+    preferred, as they are rarer in prose.
     """
     chosen: set[str] = set()
-    for row in templates.select(words(F.col("text")).alias("words")).toLocalIterator():
-        for i in range(max(1, len(row["words"]) - SHINGLE_WORDS + 1)):
-            run = row["words"][i : i + SHINGLE_WORDS]
-            if run and chosen.isdisjoint(run):
-                chosen.add(max(run, key=lambda w: (len(w), w)))
+    for row in templates.select(words(F.col("text")).alias("words")).coalesce(1).toLocalIterator():
+        own = row["words"]
+        runs = {tuple(own[i : i + SHINGLE_WORDS]) for i in range(max(1, len(own) - SHINGLE_WORDS + 1))} - {()}
+        may_lack = len(runs) - max(1, ceil(least * len(runs) - 1e-9))
+        left = [run for run in runs if chosen.isdisjoint(run)]
+        while runs and len(runs) - len(left) <= may_lack:
+            hits = Counter(word for run in left for word in set(run))
+            best = max(hits, key=lambda w: (min(len(w), LONG_WORD), hits[w], w))
+            chosen.add(best)
+            left = [run for run in left if best not in run]
     return sorted(chosen)
 
 
@@ -107,37 +160,62 @@ def find_licenses(docs: DataFrame, templates: DataFrame, least: float = MIN_CONT
     a template without words is never found.
     """
     empty = "doc_id long, license_id string, template_shingles int, shared_shingles int, containment double"
-    hitting = hitting_words(templates)
+    hitting = hitting_words(templates, least)
     if not hitting:
         return docs.sparkSession.createDataFrame([], empty)
     possible = docs.where(F.lower("text").rlike(rf"\b(?:{'|'.join(hitting)})\b"))
     texts = possible.select("doc_id", shingles(words(F.col("text"))).alias("shingles"))
-    wanted = templates.select("license_id", shingles(words(F.col("text"))).alias("template")).where(F.size("template") > 0)
-    template_keys = wanted.select("license_id", "template", F.explode(band_keys(F.col("template"), 1)).alias("key"))
+    wanted = stored(
+        templates.coalesce(1)
+        .select("license_id", shingles(words(F.col("text"))).alias("template"))
+        .where(F.size("template") > 0)
+        .withColumn("template_id", F.xxhash64("license_id", "template")),
+        "license-templates",
+    )
+    looked_up = F.ceil((1 - least) * F.size("template")).cast("int") + 2 * WINDOW
+    beginning = F.slice("template", F.lit(1), looked_up)
+    template_keys = wanted.select("template_id", F.explode(band_keys(beginning, 1)).alias("key"))
     met = (
         texts.select("doc_id", F.explode(band_keys(F.col("shingles"), STEP)).alias("key"))
-        .join(template_keys, "key")
-        .select("doc_id", "license_id", "template")
+        .join(F.broadcast(template_keys), "key")
+        .select("doc_id", "template_id")
         .distinct()
+        .join(F.broadcast(wanted), "template_id")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("license_id", "template")).alias("met"))
     )
-    shared = F.size(F.array_intersect("shingles", "template"))
-    matches = met.join(texts, "doc_id").select(
-        "doc_id",
-        "license_id",
-        F.size("template").alias("template_shingles"),
-        shared.alias("shared_shingles"),
-        (shared / F.size("template")).alias("containment"),
+
+    def compare(m: Column) -> Column:
+        return F.struct(m.license_id, m.template, F.array_intersect("shingles", m.template).alias("shared"))
+
+    def explained(m: Column, other: Column) -> Column:
+        better = (F.size(other.shared) > F.size(m.shared)) | (F.size(other.template) < F.size(m.template))
+        return (other.license_id != m.license_id) & better & (F.size(F.array_except(m.shared, other.template)) == 0)
+
+    def own_matches(compared: Column) -> Column:
+        return F.filter(compared, lambda m: ~F.exists(compared, lambda other: explained(m, other)))
+
+    matching = F.filter(F.transform("met", compare), lambda m: F.size(m.shared) / F.size(m.template) >= least)
+    matches = (
+        met.join(texts, "doc_id")
+        .select("doc_id", F.explode(once(matching, own_matches)).alias("m"))
+        .select(
+            "doc_id",
+            "m.license_id",
+            F.size("m.template").alias("template_shingles"),
+            F.size("m.shared").alias("shared_shingles"),
+            (F.size("m.shared") / F.size("m.template")).alias("containment"),
+        )
     )
     best = F.max(F.struct("containment", "template_shingles", "shared_shingles")).alias("best")
     return (
-        matches.where(F.col("containment") >= least)
-        .groupBy("doc_id", "license_id")
+        matches.groupBy("doc_id", "license_id")
         .agg(best)
         .select("doc_id", "license_id", "best.template_shingles", "best.shared_shingles", "best.containment")
     )
 
 
 def run_find_licenses(spark: SparkSession, root: str) -> DataFrame:
-    """Find the common license notices in all documents."""
-    templates = spark.createDataFrame(NOTICES, "license_id string, text string")
+    """Find common licenses in all documents, by notice, file header or full text."""
+    templates = spark.createDataFrame(license_templates(), "license_id string, text string")
     return find_licenses(documents(spark, root), templates)
