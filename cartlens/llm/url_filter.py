@@ -65,30 +65,37 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Colu
     return rule, verdict
 
 
-def with_substrings(urls: DataFrame) -> DataFrame:
-    """One row per substring of up to `LONGEST` characters of each URL, its ends marked; ``url`` is dropped."""
-    text = F.concat(F.lit(START), F.translate(after_scheme(F.col("url")), ASCII_UPPER, ASCII_LOWER), F.lit(END))
-    longest = F.transform(
+def with_tails(urls: DataFrame) -> DataFrame:
+    """One row per character of each URL: ``tail`` ends in it and has up to `LONGEST` characters.
+
+    Case is ignored, all digits count as one character, and the ends of a URL are marked.
+    """
+    plain = F.translate(after_scheme(F.col("url")), ASCII_UPPER + "123456789", ASCII_LOWER + "0" * 9)
+    tails = F.transform(
         F.sequence(F.lit(1), F.length("_text")),
         lambda end: F.substring("_text", F.greatest(end - LONGEST + 1, F.lit(1)), F.least(end, F.lit(LONGEST))),
     )
-    tails = F.explode(F.transform(F.sequence(F.lit(1), F.length("_tail")), lambda n: F.right("_tail", n)))
-    return urls.withColumn("_text", text).withColumn("_tail", F.explode(longest)).withColumn("part", tails).drop("_text", "_tail", "url")
+    return urls.withColumn("_text", F.concat(F.lit(START), plain, F.lit(END))).withColumn("tail", F.explode(tails)).drop("_text")
+
+
+def with_endings(texts: DataFrame, column: str) -> DataFrame:
+    """One row, with ``part``, for each ending of the short texts in ``column``."""
+    return texts.withColumn("part", F.explode(F.transform(F.sequence(F.lit(1), F.length(column)), lambda n: F.right(column, n))))
 
 
 def fit_weights(examples: DataFrame) -> DataFrame:
     """(part, weight): what each substring adds to log P(rejected) - log P(accepted).
 
-    The term of the empty context, equal for every character, is left out.
-
-    ``examples`` has url and rejected; all of them are counted.  With
-    ``n`` occurrences of character c after context h, h' one character
-    shorter and s the smoothing, P(c|h) = (n + s P(c|h')) / (total + s).  The
-    logarithm splits into a term of h, one of hc and log P(c|h').
+    ``examples`` has url and rejected; all of them are counted.  With n
+    occurrences of character c after context h, h' one character shorter and
+    s the smoothing, P(c|h) = (n + s P(c|h')) / (total + s).  The logarithm
+    splits into a term of h, one of hc and log P(c|h').  The term of the empty
+    context, equal for every character, is left out.
     """
-    counts = with_substrings(examples).groupBy("part").agg(
+    tails = with_tails(examples).groupBy("tail").agg(
         F.count_if(~F.col("rejected")).alias("accepted"), F.count_if("rejected").alias("rejected")
     )
+    counts = with_endings(tails, "tail").groupBy("part").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
     counts = stored(counts.where(F.col("accepted") + F.col("rejected") >= LEAST_SEEN), "url-substrings")
     context = F.expr("left(part, length(part) - 1)")
     totals = counts.groupBy(context.alias("context")).agg(
@@ -97,9 +104,7 @@ def fit_weights(examples: DataFrame) -> DataFrame:
     placed = counts.withColumn("context", context).join(totals, "context").drop("context")
 
     # Every substring meets its own shorter endings, from which its probability is built up.
-    endings = counts.select(
-        F.col("part").alias("whole"), F.explode(F.transform(F.sequence(F.lit(1), F.length("part")), lambda n: F.right("part", n))).alias("part")
-    )
+    endings = with_endings(counts.select(F.col("part").alias("whole")), "whole")
     steps = endings.join(placed, "part").groupBy("whole").agg(
         F.sort_array(
             F.collect_list(F.struct(F.length("part").alias("size"), "accepted", "accepted_total", "rejected", "rejected_total"))
@@ -133,14 +138,14 @@ def fit_weights(examples: DataFrame) -> DataFrame:
 def score_urls(urls: DataFrame, weights: DataFrame) -> DataFrame:
     """``urls`` with ``score``: the mean weight per character; equal rows come back once.
 
-    A task adds up a URL's weights before anything is shuffled, as long as
-    the planner finds the table of weights small enough to broadcast.
+    Weights are added up once for each different tail, so that a URL has one
+    row per character to look up.  While the planner finds the table of tails
+    small enough to broadcast, a URL's rows are added up where they are made.
     """
-    keys = urls.columns
-    parts = with_substrings(urls.withColumn("_row", F.struct(*keys)))
-    ends = F.count_if(F.length("part") == 1)
-    scored = parts.join(weights, "part", "left").groupBy("_row").agg((F.coalesce(F.sum("weight"), F.lit(0.0)) / ends).alias("score"))
-    return scored.select("_row.*", "score")
+    tails = with_tails(urls).select("tail").distinct()
+    summed = with_endings(tails, "tail").join(weights, "part").groupBy("tail").agg(F.sum("weight").alias("weight"))
+    found = with_tails(urls.select("*", F.struct("*").alias("_row"))).select("_row", "tail").join(stored(summed, "url-tails"), "tail", "left")
+    return found.groupBy("_row").agg(F.avg(F.coalesce("weight", F.lit(0.0))).alias("score")).select("_row.*", "score")
 
 
 def url_verdicts(pages: DataFrame, rules=RULES, topics=REJECTED_TOPICS) -> DataFrame:
@@ -151,17 +156,21 @@ def url_verdicts(pages: DataFrame, rules=RULES, topics=REJECTED_TOPICS) -> DataF
     the accepted and of the rejected examples kept for calibration, and never
     so low that more than `FALSE_BLOCKS` of the accepted ones are blocked.
     Examples are all distinct URLs: rejected with a word of ``topics`` in the
-    host, else accepted.  Without examples of both
-    kinds nothing is blocked.  A null URL and one without ``://`` have an
-    empty host and path and are allowed.  Rows equal in page_id and url come
-    back once; other columns are ignored.
+    host, else accepted.  Without examples of both kinds nothing is blocked.
+    A null URL and one without ``://`` have an empty host and path and are
+    allowed.  Rows equal in page_id and url come back once; other columns are
+    ignored.
     """
-    urls = pages.select("page_id", "url")
     rejected = url_host(F.col("url")).rlike(f"(^|[.-])({'|'.join(topics)})([.-]|$)")
-    known = urls.where(url_host(F.col("url")) != "").select("url").distinct().withColumn("rejected", rejected)
     fold = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS))
-    weights = fit_weights(known.where(fold != 0))
-    low, high = score_urls(known.where(fold == 0), weights).agg(
+
+    def examples(urls: DataFrame) -> DataFrame:
+        return urls.where(url_host(F.col("url")) != "").distinct().withColumn("rejected", rejected)
+
+    urls = pages.select("page_id", "url")
+    weights = fit_weights(examples(urls.where(fold != 0).select("url")))
+    scored = stored(score_urls(urls, weights), "url-scores")
+    low, high = examples(scored.where(fold == 0).select("url", "score")).agg(
         F.expr(f"percentile_approx(score, {1 - FALSE_BLOCKS}, 100000) FILTER (WHERE NOT rejected)"),
         F.expr(f"percentile_approx(score, {MISSED_BLOCKS}, 100000) FILTER (WHERE rejected)"),
     ).first()
@@ -170,10 +179,8 @@ def url_verdicts(pages: DataFrame, rules=RULES, topics=REJECTED_TOPICS) -> DataF
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     rule, decision = matching_rule(F.col("host"), F.col("path"), rules)
     judged = F.when((F.col("host") != "") & (F.col("score") > threshold), "block").otherwise("allow")
-    return (
-        score_urls(urls, weights)
-        .select("page_id", host.alias("host"), path.alias("path"), "score")
-        .select("page_id", "host", "path", rule.alias("rule"), F.coalesce(decision, judged).alias("verdict"), "score")
+    return scored.select("page_id", host.alias("host"), path.alias("path"), "score").select(
+        "page_id", "host", "path", rule.alias("rule"), F.coalesce(decision, judged).alias("verdict"), "score"
     )
 
 

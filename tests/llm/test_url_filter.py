@@ -1,6 +1,7 @@
 """The URL filter: parsing and rules on single URLs, the model on made-up sites."""
 
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -33,7 +34,7 @@ def test_parts_and_rules(spark):
 
 def test_model_blocks_sites_like_the_rejected_ones(spark):
     # Made-up site names.
-    clean = [f"https://{w}.example.com/en/{i}" for i in range(60) for w in ("garden", "library", "weather", "kitchen")]
+    clean = [f"https://{w}.example.com/en/{i}" for i in range(1200) for w in ("garden", "library", "weather", "kitchen")]
     bad = [f"https://{w}-{i % 7}.example.com/en/{i}" for i in range(60) for w in ("casino", "mega-casino")]
     unseen = ["https://megacasinos.example.com/en/1", "https://gardens.example.com/en/1"]
     docs = pages(spark, [*clean, *bad, *unseen, unseen[0]])
@@ -47,7 +48,7 @@ def test_scores_equal_the_plain_recursion(spark):
     counts = {True: Counter(), False: Counter()}
 
     def marked(url):
-        return url_filter.START + url.split("://")[1] + url_filter.END
+        return url_filter.START + re.sub(r"\d", "0", url.split("://")[1]) + url_filter.END
 
     for url, rejected in urls:
         text = marked(url)
