@@ -21,7 +21,7 @@ from cartlens.operators.aggregates import count_by_key
 from cartlens.operators.relations import department_products, keep_group_max
 from cartlens.session import work_dir
 from cartlens.sources.csv_files import export_csv
-from cartlens.sources.tables import BasketTables
+from cartlens.sources.tables import BasketTables, written_once
 
 # Export folder of each report, as the batch job names them.
 EXPORT_FOLDERS = {
@@ -226,28 +226,34 @@ ORDER BY Aisle_Name NULLS FIRST
 # Runners over a folder of Parquet tables, one per report.
 
 
-def exported(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+def export_root(spark: SparkSession) -> str:
+    """Where the latest export of each report lies."""
+    return f"{work_dir(spark)}/cartlens/exports"
+
+
+def exported(spark: SparkSession, name: str, report: DataFrame, *order: str) -> DataFrame:
     """Export a report to its folder in the shared work folder, replacing the last export, and return it.
 
-    The report is computed once: the result is cached for the export and the caller.
+    The report is computed and stored once; the export and the caller get the stored rows, sorted by ``order``.
     """
-    report = report.persist()
-    export_csv(report, f"{work_dir(spark)}/cartlens/exports/{EXPORT_FOLDERS[name]}")
-    return report
+    rows = written_once(report, "reports").orderBy(*[F.col(column).asc_nulls_first() for column in order])
+    export_csv(rows, f"{export_root(spark)}/{EXPORT_FOLDERS[name]}")
+    return rows
 
 
 def run_products_per_department(spark: SparkSession, root: str) -> DataFrame:
     t = BasketTables.from_parquet(spark, root)
-    return exported(spark, "products_per_department", products_per_department(t.departments, t.products))
+    return exported(spark, "products_per_department", products_per_department(t.departments, t.products), "Department_Name")
 
 
 def run_orders_per_weekday(spark: SparkSession, root: str) -> DataFrame:
-    return exported(spark, "orders_per_weekday", orders_per_weekday(BasketTables.from_parquet(spark, root).orders))
+    return exported(spark, "orders_per_weekday", orders_per_weekday(BasketTables.from_parquet(spark, root).orders), "Day_Of_Week")
 
 
 def run_first_purchase_products(spark: SparkSession, root: str) -> DataFrame:
     t = BasketTables.from_parquet(spark, root)
-    return exported(spark, "first_purchase_products", first_purchase_products(t.departments, t.products, t.order_products))
+    report = first_purchase_products(t.departments, t.products, t.order_products)
+    return exported(spark, "first_purchase_products", report, "Department_Name", "Product_Name", "Product_ID")
 
 
 def run_reorder_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -257,7 +263,8 @@ def run_reorder_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def run_top_reordered_products(spark: SparkSession, root: str) -> DataFrame:
     t = BasketTables.from_parquet(spark, root)
-    return exported(spark, "top_reordered_products", top_reordered_products(t.departments, t.products, t.order_products))
+    report = top_reordered_products(t.departments, t.products, t.order_products)
+    return exported(spark, "top_reordered_products", report, "Department_Name", "Product_Name")
 
 
 def run_products_per_aisle(spark: SparkSession, root: str) -> DataFrame:
@@ -266,4 +273,4 @@ def run_products_per_aisle(spark: SparkSession, root: str) -> DataFrame:
 
 def run_first_in_cart_share(spark: SparkSession, root: str) -> DataFrame:
     t = BasketTables.from_parquet(spark, root)
-    return exported(spark, "first_in_cart_share", first_in_cart_share(t.aisles, t.products, t.order_products))
+    return exported(spark, "first_in_cart_share", first_in_cart_share(t.aisles, t.products, t.order_products), "Aisle_Name")

@@ -35,4 +35,4 @@ def orders_per_weekday_sql(spark: SparkSession, orders: DataFrame, view: str = "
 def run_sql_report_views(spark: SparkSession, root: str) -> DataFrame:
     tables = BasketTables.from_parquet(spark, root)
     register_views(tables.as_dict())
-    return spark.sql(ORDERS_PER_WEEKDAY_SPARK_SQL.format(orders="shop_orders"))
+    return orders_per_weekday_sql(spark, tables.orders)

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlens.session import new_run_dir
+
 TABLE_NAMES = ("departments", "aisles", "products", "shop_orders", "order_products")
 
 
@@ -20,6 +22,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` as a table in the shared work folder, for results that are read several times."""
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class BasketTables:
     departments: DataFrame
