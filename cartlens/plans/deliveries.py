@@ -70,15 +70,14 @@ FROM starts
 def differing_orders(order_products: DataFrame, feed_lines: DataFrame) -> DataFrame:
     """Orders whose delivered lines are not the stored ones, repeated lines counted each time.
 
-    Both sides are dealt by order once; equal lines are counted, then orders
-    summed, within the same partitions.
+    Equal lines are counted before anything is shuffled.
     """
     own = feed_lines.where(F.col("file_name").startswith("order_products/"))
     delivered = feeds.parse_feed(own, "order_products", keep_position=False).where(F.col("order_id").isNotNull())
     lines = delivered.select(*LINE_COLUMNS, F.lit(1).alias("fed")).unionByName(
-        order_products.select(*LINE_COLUMNS, F.lit(0).alias("fed"))
+        order_products.where(F.col("order_id").isNotNull()).select(*LINE_COLUMNS, F.lit(0).alias("fed"))
     )
-    counts = lines.repartition("order_id").groupBy(*LINE_COLUMNS).agg(
+    counts = lines.groupBy(*LINE_COLUMNS).agg(
         F.sum("fed").alias("fed"), F.sum(1 - F.col("fed")).alias("held")
     )
     surplus = F.col("fed") - F.col("held")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlens.functions.measures import column_total, ratio_percent
+from cartlens.functions.measures import ratio_percent, share_of_total
 from cartlens.operators.aggregates import count_by_key
 from cartlens.operators.relations import keep_group_max, order_users, product_aisles, product_departments
 from cartlens.plans.reports import first_position_products
@@ -156,10 +156,9 @@ def department_share_of_lines(departments: DataFrame, products: DataFrame, lines
         .groupBy("department_id")
         .agg(F.sum("lines").cast("long").alias("lines"))
     )
-    named = per_department.join(departments.select("department_id", "department"), "department_id", "inner")
-    named = named.withColumn("_total", column_total(per_department, "lines"))
-    return named.select(
-        "department_id", "department", "lines", ratio_percent(F.col("lines"), F.col("_total")).alias("share")
+    shares = share_of_total(per_department, "lines", "share")
+    return shares.join(departments.select("department_id", "department"), "department_id").select(
+        "department_id", "department", "lines", "share"
     )
 
 
@@ -179,22 +178,27 @@ FROM c JOIN departments d ON d.department_id = c.department_id
 """
 
 
+def lines_per_order_and_department(departments: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
+    """(order_id, department_id, n): order lines that map to a department.
+
+    Lines meet the small product map first, so that the only shuffle of the
+    line table carries counts per order and department.
+    """
+    mapped = lines.select("order_id", "product_id").join(product_departments(departments, products), "product_id")
+    return count_by_key(mapped.select("order_id", "department_id"), "order_id", "department_id", name="n")
+
+
 def user_top_department(
     departments: DataFrame, products: DataFrame, orders: DataFrame, lines: DataFrame
 ) -> DataFrame:
     """Each user's department(s) with the most order lines, ties kept.
 
-    Lines are reduced per (order, product) before meeting the product and
-    user mappings, and per (user, department) before the ranking.
+    Lines are counted per order and department before meeting the users, and
+    per user and department before the ranking.
     """
-    per_pair = count_by_key(lines.select("order_id", "product_id"), "order_id", "product_id", name="n")
-    per_order_department = (
-        per_pair.join(product_departments(departments, products), "product_id", "inner")
-        .groupBy("order_id", "department_id")
-        .agg(F.sum("n").alias("n"))
-    )
     per_user = (
-        per_order_department.join(order_users(orders), "order_id", "inner")
+        lines_per_order_and_department(departments, products, lines)
+        .join(order_users(orders), "order_id", "inner")
         .groupBy("user_id", "department_id")
         .agg(F.sum("n").cast("long").alias("lines"))
     )
@@ -224,17 +228,10 @@ def department_weekday_mix(
     """Each department's share of its order lines per weekday code.
 
     Lines map to departments as in `department_share_of_lines` and to the
-    weekday codes (0 to 6) of their order's distinct rows.  Lines are first
-    counted per (order, product), then per (order, department), before
-    meeting the order table.  ``share`` is the percentage of the
-    department's mapped lines falling on that weekday.
+    weekday codes (0 to 6) of their order's distinct rows.  ``share`` is the
+    percentage of the department's mapped lines falling on that weekday.
     """
-    per_pair = count_by_key(lines.select("order_id", "product_id"), "order_id", "product_id", name="n")
-    per_order = (
-        per_pair.join(product_departments(departments, products), "product_id", "inner")
-        .groupBy("order_id", "department_id")
-        .agg(F.sum("n").alias("n"))
-    )
+    per_order = lines_per_order_and_department(departments, products, lines)
     days = orders.where(F.col("order_dow").between(0, 6)).select("order_id", "order_dow").distinct()
     counted = (
         per_order.join(days, "order_id", "inner")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.session import new_run_dir
-from cartlens.sources.tables import BasketTables
+from cartlens.sources.tables import BasketTables, written_once
 
 LINE_COLUMNS = ["order_id", "product_id", "add_to_cart_order", "reordered"]
 
@@ -16,11 +16,12 @@ def _unknown_keys(lines: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
     Written as an outer join of the two distinct key sets (rather than an
     anti-join, which the optimizer would push below the line-side distinct),
-    so each side is reduced by a partial aggregate before any shuffle.
+    so each side is reduced by a partial aggregate before any shuffle.  The
+    result is stored, so that later joins know its size when they are planned.
     """
     used = lines.select(key).distinct()
     known = table.select(key).distinct().withColumn("_known", F.lit(True))
-    return used.join(known, key, "left").where(F.col("_known").isNull()).select(key)
+    return written_once(used.join(known, key, "left").where(F.col("_known").isNull()).select(key), "unknown-keys")
 
 
 def orphan_order_lines(products: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
