@@ -1,8 +1,8 @@
 """Benchmark decontamination: documents that contain a test item.
 
 Test items are short and documents long, so whole-document MinHash would see
-almost no resemblance.  Items are therefore partitioned by size; for each size
-class documents are cut into overlapping windows of twice the class's size,
+almost no resemblance.  Items are therefore partitioned by size.  Items of one
+shingle are looked up by its hash.  For every other size class documents are cut into overlapping windows of twice the class's size,
 so that some window holds the whole item and resembles it.  A window sharing
 any MinHash value with an item makes the pair a candidate, and the candidate
 is verified by the exact share of the item's shingles found in the document.
@@ -26,9 +26,10 @@ SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 # The least resemblance of an item to its window is 0.8 * (u/2) over 2u + 0.1u
 # shingles, 0.19.  48 values miss such a pair with probability 0.81**48 = 4e-5.
+# Items of 2 to 4 shingles must be there whole: 2 of 8 shingles, 0.75**48 = 1e-6.
 HASHES = 48
 ITEMS_AT_ONCE = 20_000  # test items searched for in one pass over the documents
-SMALLEST_CLASS = 8
+SMALLEST_CLASS = 4
 MIN_HASH = MinHasher(HASHES)
 
 
@@ -40,6 +41,15 @@ def block_starts(bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]
     return bounds[owner] + (np.arange(len(owner)) - first[owner]) * size, owner
 
 
+def equal_values(values: np.ndarray, items: np.ndarray, found: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """(text, item) for every text value in ``found`` that equals an item's; ``values`` are sorted."""
+    lo = np.searchsorted(values, found)
+    hit = np.flatnonzero(values[np.minimum(lo, len(values) - 1)] == found)
+    lo, copies = lo[hit], np.searchsorted(values, found[hit], "right") - lo[hit]
+    place = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies) + np.repeat(lo, copies)
+    return np.stack([np.repeat(owner[hit], copies), items[place]], 1)
+
+
 class ItemIndex:
     """MinHash values and shingle sets of a bounded block of test items."""
 
@@ -55,8 +65,17 @@ class ItemIndex:
             for i in items:
                 self.sets[i] = np.unique(shingles[bounds[i] : bounds[i + 1]])
             self.words[size] = items
+        self.single: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         self.classes: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
         for size, items in self.words.items():
+            distinct = np.array([len(self.sets[i]) for i in items])
+            alone, items = items[distinct == 1], items[distinct > 1]
+            if len(alone):
+                values = np.concatenate([self.sets[i] for i in alone])
+                order = np.argsort(values)
+                self.single[size] = values[order], alone[order]
+            if not len(items):
+                continue
             shingle_counts = counts[items] - size + 1
             classes = np.maximum(SMALLEST_CLASS, 2 ** np.ceil(np.log2(shingle_counts)).astype(int))
             for width in np.unique(classes):
@@ -68,8 +87,10 @@ class ItemIndex:
                 self.classes[size, int(width)] = (np.take_along_axis(values, order, 1), own[order])
 
     def candidates(self, size: int, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Distinct (text, item) pairs whose window and item share a MinHash value."""
+        """Distinct (text, item) pairs that share a lone shingle or a MinHash value of a window."""
         found = []
+        if size in self.single and len(shingles):
+            found.append(equal_values(*self.single[size], shingles, np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))))
         finer, finer_starts = None, None
         for (words, width), (values, items) in sorted(self.classes.items(), key=lambda entry: entry[0]):
             starts, owner = block_starts(bounds, width)
@@ -84,12 +105,7 @@ class ItemIndex:
             follows = owner[1:] == owner[:-1]
             blocks[:, :-1] = np.where(follows, np.minimum(finer[:, :-1], finer[:, 1:]), finer[:, :-1])
             for k in range(HASHES):
-                lo = np.searchsorted(values[k], blocks[k])
-                hit = np.flatnonzero(values[k][np.minimum(lo, len(values[k]) - 1)] == blocks[k])
-                lo, hi = lo[hit], np.searchsorted(values[k], blocks[k][hit], "right")
-                text = np.repeat(owner[hit], hi - lo)
-                place = np.arange(len(text)) - np.repeat(np.cumsum(hi - lo) - (hi - lo), hi - lo) + np.repeat(lo, hi - lo)
-                found.append(np.stack([text, items[k][place]], 1))
+                found.append(equal_values(values[k], items[k], blocks[k], owner))
         return np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
 
     def contained(self, data: np.ndarray, offsets: np.ndarray, least: float) -> Iterator[tuple[int, int, int, int]]:

@@ -30,6 +30,7 @@ from cartlens.llm.corpus import documents, stored
 
 SHINGLE_WORDS = 5
 WINDOW, STEP = 4, 2  # shingles
+MOST_SHINGLES = 5_000_000  # of all templates together, 8 bytes each
 BANDS = 16
 LONG_WORD = 7  # letters
 MIN_CONTAINMENT = 0.9  # versions of one license differ in a single word
@@ -157,13 +158,14 @@ def find_licenses(docs: DataFrame, templates: DataFrame, least: float = MIN_CONT
 
     ``templates`` has license_id and text; a license may have several texts,
     of which the best match counts.  Null and empty texts match nothing, and
-    a template without words is never found.
+    a template without words is never found.  Every task holds all templates,
+    so there may be no more than `MOST_SHINGLES` of their shingles.
     """
     empty = "doc_id long, license_id string, template_shingles int, shared_shingles int, containment double"
     hitting = hitting_words(templates, least)
     if not hitting:
         return docs.sparkSession.createDataFrame([], empty)
-    possible = docs.where(F.lower("text").rlike(rf"\b(?:{'|'.join(hitting)})\b"))
+    possible = docs.where(F.lower("text").rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(hitting)})(?![\p{{L}}\p{{N}}])"))
     texts = possible.select("doc_id", shingles(words(F.col("text"))).alias("shingles"))
     wanted = stored(
         templates.coalesce(1)
@@ -172,6 +174,8 @@ def find_licenses(docs: DataFrame, templates: DataFrame, least: float = MIN_CONT
         .withColumn("template_id", F.xxhash64("license_id", "template")),
         "license-templates",
     )
+    if (wanted.agg(F.sum(F.size("template"))).first()[0] or 0) > MOST_SHINGLES:
+        raise ValueError(f"the templates have more than {MOST_SHINGLES} shingles")
     looked_up = F.ceil((1 - least) * F.size("template")).cast("int") + 2 * WINDOW
     beginning = F.slice("template", F.lit(1), looked_up)
     template_keys = wanted.select("template_id", F.explode(band_keys(beginning, 1)).alias("key"))
@@ -180,14 +184,17 @@ def find_licenses(docs: DataFrame, templates: DataFrame, least: float = MIN_CONT
         .join(F.broadcast(template_keys), "key")
         .select("doc_id", "template_id")
         .distinct()
+    )
+    # Templates are attached, and those that do not match dropped, before a document's matches are brought together.
+    matching = (
+        met.join(texts, "doc_id")
         .join(F.broadcast(wanted), "template_id")
+        .select("doc_id", "license_id", "template", F.array_intersect("shingles", "template").alias("shared"))
+        .where(F.size("shared") / F.size("template") >= least)
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("license_id", "template")).alias("met"))
+        .agg(F.collect_list(F.struct("license_id", "template", "shared")).alias("matching"))
     )
 
-    def compare(m: Column) -> Column:
-        return F.struct(m.license_id, m.template, F.array_intersect("shingles", m.template).alias("shared"))
-
     def explained(m: Column, other: Column) -> Column:
         better = (F.size(other.shared) > F.size(m.shared)) | (F.size(other.template) < F.size(m.template))
         return (other.license_id != m.license_id) & better & (F.size(F.array_except(m.shared, other.template)) == 0)
@@ -195,10 +202,8 @@ def find_licenses(docs: DataFrame, templates: DataFrame, least: float = MIN_CONT
     def own_matches(compared: Column) -> Column:
         return F.filter(compared, lambda m: ~F.exists(compared, lambda other: explained(m, other)))
 
-    matching = F.filter(F.transform("met", compare), lambda m: F.size(m.shared) / F.size(m.template) >= least)
     matches = (
-        met.join(texts, "doc_id")
-        .select("doc_id", F.explode(once(matching, own_matches)).alias("m"))
+        matching.select("doc_id", F.explode(once(F.col("matching"), own_matches)).alias("m"))
         .select(
             "doc_id",
             "m.license_id",

@@ -160,16 +160,19 @@ def settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A whole that occurs again is settled, but one copy of it stays among the
     unsettled runs while others share its core, for them to be compared with.
+    Lists of cores are stored before they are joined: only a join of two plain
+    tables can be split where one core holds a large share of the runs.
     """
     cores = runs.groupBy("core").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    shared = stored(runs.join(cores.select("core"), "core"), "repeated-text-shared")
+    cores = stored(cores.select("core"), "repeated-text-cores")
+    shared = stored(runs.join(cores, "core"), "repeated-text-shared")
     place = F.struct("doc_id", "start", "places", "ahead")
     wholes = shared.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("place"))
     wholes = stored(wholes, "repeated-text-wholes")
     repeated = shared.join(wholes.where("copies > 1").select("core", "whole"), ["core", "whole"]).select(
         "doc_id", "start", "places"
     )
-    unsettled_cores = wholes.where("copies = 1").select("core").distinct()
+    unsettled_cores = stored(wholes.where("copies = 1").select("core").distinct(), "repeated-text-unsettled")
     return repeated, wholes.join(unsettled_cores, "core").select("place.*")
 
 
@@ -201,7 +204,10 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
 
 
 def removal_digests(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) for every document; null is empty."""
+    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, n_kept) for every document; null is empty.
+
+    ``n_kept`` counts the bytes that are left.
+    """
     removed = remove_repeated_text(docs).select("doc_id", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("left"))
     text = F.coalesce("text", F.lit("")).cast("binary")
     whole = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
@@ -211,6 +217,7 @@ def removal_digests(docs: DataFrame) -> DataFrame:
         F.coalesce("n_removed", F.lit(0).cast("long")).alias("n_removed"),
         F.coalesce("n_spans", F.lit(0).cast("long")).alias("n_spans"),
         F.coalesce("left", "whole").alias("kept_sha256"),
+        (F.col("n_bytes") - F.coalesce("n_removed", F.lit(0))).alias("n_kept"),
     )
 
 

@@ -34,3 +34,16 @@ def test_file_headers_name_license_and_version(spark, templates):
     texts = [two, three, GNU_HEADER.format("Affero ", 3), GNU_HEADER.format("Lesser ", 3), two + "int x;" + three]
     expected = [["GPL-2.0-or-later"], ["GPL-3.0-or-later"], ["AGPL-3.0-or-later"], ["LGPL-3.0-or-later"]]
     assert found(spark, templates, texts) == [*expected, ["GPL-2.0-or-later", "GPL-3.0-or-later"]]
+
+
+def test_notices_in_markup(spark, templates):
+    texts = [mark + text + mark for _, text in licenses.NOTICES for mark in ("_", "**", "«")]
+    assert all(found(spark, templates, texts))
+
+
+def test_odd_tables(spark, templates):
+    text = "Released under the MIT License. " + "nothing of note " * 100_000
+    rows = [(1, text, "x"), (1, text, "x"), (2, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, license_id string")
+    assert [(r.doc_id, r.license_id) for r in licenses.find_licenses(docs, templates).collect()] == [(1, "MIT")]
+    assert licenses.find_licenses(docs.limit(0), templates).count() == 0

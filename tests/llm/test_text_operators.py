@@ -3,6 +3,7 @@
 import hashlib
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,6 +134,31 @@ def test_contamination_equals_brute_force(spark):
     assert decontamination.find_contamination(table(spark, texts), items.limit(0)).count() == 0
 
 
+def test_items_of_every_size_are_found(spark):
+    random = np.random.default_rng(4)
+    vocabulary = np.array([f"w{i}" for i in range(3000)])
+    texts = [" ".join(random.choice(vocabulary, 700)) for _ in range(300)]
+    items = []
+    for i, text in enumerate(texts):
+        for n in (1, 2, 3, 5, 6, 7, 8, 9, 12, 30):
+            at = int(random.integers(0, 700 - n))
+            items.append((len(items), " ".join(text.split()[at : at + n]), i))
+    shingled = [sets(text) for text in texts]
+    expected = set()
+    for item, text, _ in items:
+        size = min(5, len(text.split()))
+        own = sets(text)[size]
+        expected |= {(i, item) for i, sets_of in enumerate(shingled) if len(own & sets_of[size]) >= 0.8 * len(own)}
+    table_of_items = spark.createDataFrame([r[:2] for r in items], "item_id long, text string")
+    found = decontamination.find_contamination(table(spark, texts), table_of_items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected
+
+
+def sets(text):
+    words = text.split()
+    return {n: {tuple(words[i : i + n]) for i in range(len(words) - n + 1)} for n in range(1, 6)}
+
+
 def test_licenses_found_in_long_texts(spark):
     filler = "nothing of note " * 400
     texts = [f"{filler}\nLicensed under CC BY-NC 4.0.\n{filler}", "Released under the MIT License.", "the license", None, ""]
