@@ -1,7 +1,9 @@
 """Secrets in documents, with a random forest that removes false positives.
 
 Every run of 16 or more letters, digits and ``+/_-`` is a candidate, also long
-words, since a key or passphrase may have letters only.  A forest trained on
+words, since a key or passphrase may have letters only.  After a credential name,
+as in ``password: ...``, 8 characters with a letter and a digit are enough.  A
+forest trained on
 labelled findings judges candidates by their length, their transitions
 between characters, how much of them a dictionary explains, the path of the
 document and the neighbouring words.  Secrets themselves never leave the
@@ -20,11 +22,13 @@ from pyspark.sql.column import Column
 
 from cartlens.llm.corpus import stored
 
-VALUE = r"(?=[+/_\-]*[A-Za-z0-9])[A-Za-z0-9+/_\-]{16,}"
-VALUE_EDGE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z0-9+/_\-]{16})|(?<=[A-Za-z0-9+/_\-]{16})(?![A-Za-z0-9+/_\-])"
+IN_VALUE = r"[A-Za-z0-9+/_\-]"
+VALUE = rf"(?=[+/_\-]*[A-Za-z0-9]){IN_VALUE}{{16,}}"
+MIXED_VALUE = rf"(?={IN_VALUE}*[A-Za-z])(?={IN_VALUE}*[0-9]){IN_VALUE}{{8,}}"
 FIELD_START = r"[\p{L}\p{N}].*[,;&{}|]"  # an earlier field of the same token, as in a=1;b=2
 CONTEXT = 100  # characters looked at on each side of a value inside its token
 CREDENTIAL_WORDS = r"(?i)(pass|pwd|secret|token|key|auth|credential|bearer)"
+NAMED_VALUE = rf"{CREDENTIAL_WORDS}\w*\W{{0,3}}[=:]\W{{0,3}}{MIXED_VALUE}"
 SAMPLE_PATHS = r"(?i)(test|example|sample|fixture|mock|doc)"
 MAX_FINDINGS = 20_000  # labelled findings the forest is trained on
 FEATURES = [
@@ -40,6 +44,11 @@ FEATURES = [
 ]
 
 
+def value_edges(least: int) -> str:
+    """Where runs of ``least`` or more characters that values have begin and end."""
+    return rf"(?<!{IN_VALUE})(?={IN_VALUE}{{{least}}})|(?<={IN_VALUE}{{{least}}})(?!{IN_VALUE})"
+
+
 def grams(text: Column, size: int) -> Column:
     """All distinct runs of ``size`` characters."""
     places = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(text) - size + 1))
@@ -55,14 +64,18 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     its field of the token (as in ``name=value``), ``before`` the two tokens
     ahead of the first field.  Null and empty texts have no candidates.
     """
+
+    def named(w: Column, i: Column) -> Column:
+        return (F.length(w) >= 8) & F.concat_ws(" ", F.get("tokens", i - 1), w).rlike(NAMED_VALUE) & w.rlike(MIXED_VALUE)
+
     found = F.filter(
         F.transform(
             "tokens",
             lambda w, i: F.when(
-                (F.length(w) >= 16) & w.rlike(VALUE),
+                ((F.length(w) >= 16) & w.rlike(VALUE)) | named(w, i),
                 F.struct(
                     i.alias("place"),
-                    F.split(w, VALUE_EDGE).alias("parts"),
+                    F.when(named(w, i), F.split(w, value_edges(8))).otherwise(F.split(w, value_edges(16))).alias("parts"),
                     F.concat_ws(" ", F.get("tokens", i - 2), F.get("tokens", i - 1)).alias("before"),
                     F.coalesce(F.get("tokens", i + 1), F.lit("")).alias("after"),
                 ),
@@ -78,7 +91,7 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         docs.select("doc_id", F.coalesce(F.col(path), F.lit("")).alias("path"), F.split("text", r"\s+").alias("tokens"))
         .select("doc_id", "path", F.explode(found).alias("c"))
         .select("doc_id", "path", "c", F.posexplode("c.parts").alias("part", "value"))
-        .where(F.col("value").rlike(f"^{VALUE}$"))
+        .where(F.col("value").rlike(f"^(?:{VALUE}|{MIXED_VALUE})$"))
         .withColumn("ahead", F.right(F.concat(part(-2), part(-1)), F.lit(CONTEXT)))
         .withColumn("rest", F.left(F.concat(part(1), part(2)), F.lit(CONTEXT)))
         .select(
@@ -94,12 +107,21 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     )
 
 
-def dictionary_grams(dictionary: DataFrame, size: int) -> Column:
-    """All runs of ``size`` letters in the words of a dictionary, as a constant array."""
-    word = F.lower(F.regexp_replace("word", r"[^\p{L}]", ""))
-    rows = dictionary.select(word.alias("word")).where(F.length("word") >= size)
-    found = rows.select(F.explode(grams(F.col("word"), size)).alias("run")).distinct().toLocalIterator()
-    return F.split(F.lit(" ".join(sorted(row["run"] for row in found))), " ")
+def letter_code(run: Column, size: int) -> Column:
+    """The number of a run of letters a-z among all runs of its size."""
+    code = F.lit(0)
+    for place in range(1, size + 1):
+        code = code * 26 + F.ascii(F.substring(run, place, 1)) - 97
+    return code
+
+
+def dictionary_table(dictionary: DataFrame, size: int) -> Column:
+    """For each run of ``size`` letters a-z, "1" if a word of the dictionary has it: a constant array of 26**size."""
+    runs = dictionary.select(F.explode(grams(F.lower("word"), size)).alias("run")).where(F.col("run").rlike(f"^[a-z]{{{size}}}$"))
+    table = bytearray(b"0" * 26**size)
+    for row in runs.select(letter_code(F.col("run"), size).alias("code")).distinct().collect():
+        table[row.code] = ord("1")
+    return F.split(F.lit(table.decode()), "")
 
 
 def describe(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -109,8 +131,9 @@ def describe(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
     changes = F.regexp_count(value, F.lit(r"(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[a-z0-9])|(?<=[0-9])(?=[A-Za-z])"))
 
     def known(size: int) -> Column:
-        own = grams(lower, size)
-        return F.size(F.array_intersect(own, dictionary_grams(dictionary, size))) / F.size(own)
+        own, table = grams(lower, size), dictionary_table(dictionary, size)
+        in_words = F.filter(own, lambda run: run.rlike(f"^[a-z]{{{size}}}$") & (F.get(table, letter_code(run, size)) == "1"))
+        return F.size(in_words) / F.size(own)
 
     return candidates.select(
         *candidates.columns,
