@@ -15,8 +15,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the smallest label among itself and its neighbours, then replaces each
     label by its own label's label (pointer jumping), which shortens chains
     quickly.  Rounds go on until no label changes.  Labels are checkpointed
-    to the shared checkpoint folder every round, so the lineage stays short
-    and a lost executor costs one round.
+    to the shared checkpoint folder after every step, so the lineage stays
+    short, a lost executor costs one step, and both joins are of plain tables,
+    which Spark can split where many nodes share a neighbour or a label.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -28,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         stepped = labels.join(offered, "node").select(
             "node", F.col("component").alias("before"), F.least("component", "offer").alias("component")
-        )
+        ).checkpoint()
         targets = stepped.select(F.col("node").alias("component"), F.col("component").alias("next"))
         jumped = stepped.join(targets, "component").select("node", "before", F.col("next").alias("component")).checkpoint()
         if jumped.where(F.col("component") != F.col("before")).isEmpty():
