@@ -12,7 +12,9 @@ Pairs that meet are confirmed on their full shingle sets.  Groups are never
 expanded into all their pairs: documents with equal sets stand for one, each
 meeting place first links its members to one of them, then along a spanning
 forest of likely pairs, and only members that are still in different groups
-are compared with each other afterwards.
+are compared with each other afterwards.  Where very many members meet, they
+are first split by the rare shingles that a linked pair must have in common, so
+texts that merely share a template are not compared pair by pair.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlens.llm.corpus import documents, stored
@@ -32,7 +34,7 @@ from cartlens.operators.components import connected_components
 
 SYMBOLS = 64
 FINE_SYMBOLS = 1024  # of one byte, to sort out pairs before their sets are fetched
-BLOCK = 512  # members of one key compared as a unit
+BLOCK = 512  # members of one key compared as a unit; keys with more are split by rare shingles
 MISSED = 1e-4  # pairs at exactly the wanted similarity whose signatures are too far apart
 
 
@@ -115,23 +117,46 @@ def index_keys(signed: DataFrame, chunks: np.ndarray) -> DataFrame:
     return signed.select("id", "signature").mapInArrow(keys, "key long, id long")
 
 
+def rare_shingle_keys(ids: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(key, id, leads): shingles under which all pairs of ``ids`` with the wanted similarity meet.
+
+    Order each set by how many of ``ids`` hold a shingle, rarest first.  Two
+    sets of a and b shingles that are to be linked share o = p(a + b) / (100 + p)
+    or more, so their first common shingle has at most a - o and b - o
+    others before it.  As o is at least pa / 100, it lies in the first
+    (100 - p) / 100 of both sets, and in the first (100 - p) / (100 + p) of one
+    of them, which is said to lead.  Only pairs with a leading member need a comparison.
+    """
+    held = ids.join(sets, "id").select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
+    counts = held.groupBy("key").agg(F.count("id").alias("holders"))
+    ahead = F.row_number().over(Window.partitionBy("id").orderBy("holders", "key")) - 1
+    placed = held.join(counts, "key").withColumn("ahead", ahead)
+    return placed.where((F.col("holders") > 1) & (100 * F.col("ahead") <= (100 - percent) * F.col("size"))).select(
+        "key", "id", ((100 + percent) * F.col("ahead") <= (100 - percent) * F.col("size")).alias("leads")
+    )
+
+
 def comparison_units(members: DataFrame, signatures: DataFrame) -> DataFrame:
     """Members of one key that are compared with each other, in adjacent rows of one task.
 
-    ``members`` has key, id and component; ``signatures`` is attached by id
-    and last, because it is large.  The members of a key are dealt into blocks of about
-    BLOCK, and every two blocks of a key are a unit (key, low, high), so a key
+    ``members`` has key, id, leads and component; ``signatures`` is attached by id
+    and last, because it is large.  Leading members are compared with all
+    members of their key.  Both kinds are dealt into blocks of about BLOCK, and every
+    two blocks with a leading one are a unit (key, low, high), so a key
     with very many members is spread over many tasks.
     """
-    blocks = members.groupBy("key").agg(F.ceil(F.count("id") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    leading = F.ceil(F.count_if("leads") / BLOCK).cast("int")
+    others = F.ceil(F.count_if(~F.col("leads")) / BLOCK).cast("int")
+    blocks = members.groupBy("key").agg(leading.alias("leading"), others.alias("others")).where("leading > 0")
+    own = F.when(F.col("leads"), F.expr("pmod(xxhash64(id), leading)")).otherwise(F.expr("leading + pmod(xxhash64(id), others)"))
+    last = F.when(F.col("leads"), F.col("leading") + F.col("others")).otherwise(F.col("leading")) - 1
     units = (
         members.join(blocks, "key")
-        .select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "component")
+        .select("*", own.cast("int").alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+        .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "leads", "component")
         .join(signatures, "id")
     )
-    return units.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "id")
+    return units.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", F.desc("leads"), "id")
 
 
 def whole_units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -149,12 +174,14 @@ def whole_units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, n
         yield table.slice(0, done), np.searchsorted(fresh, np.arange(done), "right")
 
 
-def pairs_apart(number: np.ndarray, sizes: np.ndarray, component: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int]]:
+def pairs_apart(table: pa.Table, number: np.ndarray, component: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int]]:
     """(places, shift): each place and the one ``shift`` later are a pair of one unit that may be linked.
 
+    Leading members come first in their unit, so the earlier of a pair leads.
     ``component`` is read anew for every shift, so a caller may merge components on the way.
     """
-    at, shift = np.arange(len(number)), 0
+    sizes = table["n_shingles"].to_numpy()
+    at, shift = np.flatnonzero(table["leads"].to_numpy()), 0
     while len(at):
         shift += 1
         at = at[at + shift < len(number)]
@@ -184,7 +211,7 @@ def likely_forest(members: DataFrame, signatures: DataFrame, percent: int) -> Da
         for table, number in whole_units(batches):
             ids, component = table["id"].to_numpy(), table["component"].to_numpy().copy()
             symbols = signature_rows(table["signature"], SYMBOLS, np.uint16)
-            for apart, shift in pairs_apart(number, table["n_shingles"].to_numpy(), component, percent):
+            for apart, shift in pairs_apart(table, number, component, percent):
                 chosen = []
                 for place in apart[(symbols[apart] != symbols[apart + shift]).sum(axis=1) <= expected]:
                     if component[place] != component[place + shift]:
@@ -196,30 +223,34 @@ def likely_forest(members: DataFrame, signatures: DataFrame, percent: int) -> Da
     return comparison_units(members, signatures).mapInArrow(choose, "src long, dst long").distinct()
 
 
-def close_pairs(members: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
-    """All pairs (src, dst), each once, of different components that share a key and are close in both signatures."""
+def close_pairs(members: DataFrame, signatures: DataFrame, percent: int, indexed: bool) -> DataFrame:
+    """All pairs (src, dst) of different components that share a key and are close in both signatures.
+
+    If the keys are those of `index_keys` (``indexed``), a pair counts under its first common key only.
+    """
     distance, fine_distance = signature_distance(percent), signature_distance(percent, FINE_SYMBOLS)
     chunks = chunk_of_symbol(distance)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, number in whole_units(batches):
-            ids, keys = table["id"].to_numpy(), table["key"].to_numpy()
+            ids, keys, component = (table[c].to_numpy() for c in ("id", "key", "component"))
             symbols = signature_rows(table["signature"], SYMBOLS, np.uint16)
             fine = signature_rows(table["fine"], FINE_SYMBOLS, np.uint8)
-            for near, shift in pairs_apart(number, table["n_shingles"].to_numpy(), table["component"].to_numpy(), percent):
+            for near, shift in pairs_apart(table, number, component, percent):
                 near = near[(symbols[near] != symbols[near + shift]).sum(axis=1) <= distance]
                 near = near[(fine[near] != fine[near + shift]).sum(axis=1) <= fine_distance]
-                near = near[first_key(symbols[near], symbols[near + shift], chunks) == keys[near]]
+                if indexed:
+                    near = near[first_key(symbols[near], symbols[near + shift], chunks) == keys[near]]
                 if len(near):
                     yield pair_batch(ids, near, shift)
 
-    return comparison_units(members, signatures).mapInArrow(compare, "src long, dst long")
+    return comparison_units(members, signatures).mapInArrow(compare, "src long, dst long").distinct()
 
 
 def still_split(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """(key, id, component) of all members of keys whose members are in different components."""
+    """(key, id, leads, component) of all members of keys whose members are in different components."""
     placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "id", F.coalesce("component", "id").alias("component")
+        "key", "id", "leads", F.coalesce("component", "id").alias("component")
     )
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     return stored(placed.join(split.select("key"), "key"), "near-duplicate-split")
@@ -273,15 +304,22 @@ def near_duplicate_groups(docs: DataFrame, words: int, percent: int) -> DataFram
     links = stored(confirmed(spokes, sets, percent), "near-duplicate-links")
     groups = connected_components(links)
 
-    split, short = still_split(members, groups), classes.select("id", "n_shingles", "signature")
-    forest = likely_forest(split, short, percent).join(spokes, ["src", "dst"], "left_anti")
+    short = classes.select("id", "n_shingles", "signature")
+    split = still_split(members.withColumn("leads", F.lit(True)), groups)
+    crowded = split.groupBy("key").agg(F.count("id").alias("members")).where(F.col("members") > BLOCK).select("key")
+    crowded = stored(crowded, "near-duplicate-crowded-keys")
+    rare = rare_shingle_keys(split.join(crowded, "key").select("id").distinct(), sets, percent)
+    split, rare = split.join(crowded, "key", "left_anti"), still_split(rare, groups)
+    forest = likely_forest(split.unionByName(rare), short, percent).join(spokes, ["src", "dst"], "left_anti")
     forest = stored(forest, "near-duplicate-forest")
     links = stored(links.unionByName(confirmed(forest, sets, percent)), "near-duplicate-links")
     groups = connected_components(links)
 
-    split, tried = still_split(split.select("key", "id"), groups), spokes.unionByName(forest)
-    rest = close_pairs(split, short.join(sets.select("id", "fine"), "id"), percent).join(tried, ["src", "dst"], "left_anti")
-    late = stored(confirmed(stored(rest, "near-duplicate-rest"), sets, percent), "near-duplicate-late-links")
+    split, rare = (still_split(part.drop("component"), groups) for part in (split, rare))
+    fine, tried = short.join(sets.select("id", "fine"), "id"), spokes.unionByName(forest)
+    rest = close_pairs(split, fine, percent, indexed=True).unionByName(close_pairs(rare, fine, percent, indexed=False))
+    rest = stored(rest.join(tried, ["src", "dst"], "left_anti"), "near-duplicate-rest")
+    late = stored(confirmed(rest, sets, percent), "near-duplicate-late-links")
     if not late.isEmpty():
         groups = connected_components(links.unionByName(late))
 

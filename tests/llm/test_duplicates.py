@@ -27,8 +27,10 @@ def shingle_set(text, size):
     return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
-def test_near_duplicate_groups_equal_brute_force(spark, size, percent):
+@pytest.mark.parametrize(("size", "percent", "block"), [(3, 85, 512), (5, 80, 512), (3, 85, 2), (5, 80, 3)])
+def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, size, percent, block):
+    """Small blocks make every meeting place crowded, so that it is split by rare shingles."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rng = random.Random(size)
     texts = ["", None, " \n", "one", "ONE", "two words", "same words " * 40, "same  WORDS " * 40]
     for seed in range(12):
@@ -61,6 +63,26 @@ def test_pairs_left_in_different_groups_are_compared(spark):
     assert {r.doc_id: r.component_id for r in rows} == {0: 0, 1: 1, 2: 1}
 
 
+def template_group(members):
+    """Sets of 100 shingles that share 89, a similarity of 0.80; the last two share 98."""
+    sets = [list(range(89)) + [1000 * i + n for n in range(100, 111)] for i in range(1, members)]
+    return [*sets, [*sets[-1][:98], -1, -2]]
+
+
+@pytest.mark.parametrize("members", [40, 400])
+def test_a_group_just_under_the_similarity_is_not_compared_pair_by_pair(spark, members):
+    rows = [(i, sorted(shingles)) for i, shingles in enumerate(template_group(members))]
+    sets = spark.createDataFrame(rows, "id long, shingles array<long>")
+    keys = near_duplicates.rare_shingle_keys(sets.select("id"), sets, 85).collect()
+    met, compared = {}, set()
+    for row in keys:
+        met.setdefault(row.key, []).append(row)
+    for rows in met.values():
+        compared |= {frozenset((a.id, b.id)) for a in rows if a.leads for b in rows if a.id != b.id}
+    assert {members - 2, members - 1} in compared
+    assert len(compared) <= 2 * members
+
+
 def test_exact_duplicates_equal_brute_force(spark):
     long = "x" * (exact_duplicates.BLOCK_BYTES * 5 + 3)
     texts = ["a", "A", "a ", "a", None, "", long, long, long + "y", long[:-1], "é" * 5000, "é" * 5000, "e" * 10000, "a"]
