@@ -25,6 +25,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +36,7 @@ from cartlens.operators.components import connected_components
 SYMBOLS = 64
 FINE_SYMBOLS = 1024  # of one byte, to sort out pairs before their sets are fetched
 BLOCK = 512  # members of one key compared as a unit; keys with more are split by rare shingles
+BEFORE = 8  # rarer shingles noted with each, to tell whether a pair has met under one of them
 MISSED = 1e-4  # pairs at exactly the wanted similarity whose signatures are too far apart
 
 
@@ -118,7 +120,7 @@ def index_keys(signed: DataFrame, chunks: np.ndarray) -> DataFrame:
 
 
 def rare_shingle_keys(ids: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(key, id, leads): shingles under which all pairs of ``ids`` with the wanted similarity meet.
+    """(key, id, leads, before): shingles under which all pairs of ``ids`` with the wanted similarity meet.
 
     Order each set by how many of ``ids`` hold a shingle, rarest first.  Two
     sets of a and b shingles that are to be linked share o = p(a + b) / (100 + p)
@@ -126,16 +128,24 @@ def rare_shingle_keys(ids: DataFrame, sets: DataFrame, percent: int) -> DataFram
     others before it.  As o is at least pa / 100, it lies in the first
     (100 - p) / 100 of both sets, and in the first (100 - p) / (100 + p) of one
     of them, which is said to lead.  Only pairs with a leading member need a comparison.
+    ``before`` has the set's BEFORE shingles ahead of this one, filled up with the shingle itself.
     """
     held = ids.join(sets, "id").select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
     counts = held.groupBy("key").agg(F.count("id").alias("holders"))
-    ahead = F.row_number().over(Window.partitionBy("id").orderBy("holders", "key")) - 1
-    placed = held.join(counts, "key").withColumn("ahead", ahead)
+    order = Window.partitionBy("id").orderBy("holders", "key")
+    rarer = F.collect_list("key").over(order.rowsBetween(-BEFORE, -1))
+    filled = F.slice(F.concat(rarer, F.array_repeat("key", BEFORE)), 1, BEFORE)
+    placed = held.join(counts, "key").select("*", (F.row_number().over(order) - 1).alias("ahead"), filled.alias("before"))
     return placed.where((F.col("holders") > 1) & (100 * F.col("ahead") <= (100 - percent) * F.col("size"))).select(
-        "key", "id", ((100 + percent) * F.col("ahead") <= (100 - percent) * F.col("size")).alias("leads")
+        "key", "id", ((100 + percent) * F.col("ahead") <= (100 - percent) * F.col("size")).alias("leads"), "before"
     )
 
 
+def met_before(a: np.ndarray, b: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each two members of a rare shingle's key also share one of the shingles noted before it."""
+    return ((a[:, :, None] == b[:, None, :]) & (a != keys[:, None])[:, :, None]).any(axis=(1, 2))
+
+
 def comparison_units(members: DataFrame, signatures: DataFrame) -> DataFrame:
     """Members of one key that are compared with each other, in adjacent rows of one task.
 
@@ -153,10 +163,10 @@ def comparison_units(members: DataFrame, signatures: DataFrame) -> DataFrame:
     units = (
         members.join(blocks, "key")
         .select("*", own.cast("int").alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
-        .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "leads", "component")
+        .select(*members.columns, "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
         .join(signatures, "id")
     )
-    return units.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", F.desc("leads"), "id")
+    return units.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "own", "id")
 
 
 def whole_units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -177,17 +187,18 @@ def whole_units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, n
 def pairs_apart(table: pa.Table, number: np.ndarray, component: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int]]:
     """(places, shift): each place and the one ``shift`` later are a pair of one unit that may be linked.
 
-    Leading members come first in their unit, so the earlier of a pair leads.
+    The earlier is of the unit's low block, whose members lead, and the later of its high block.
     ``component`` is read anew for every shift, so a caller may merge components on the way.
     """
-    sizes = table["n_shingles"].to_numpy()
-    at, shift = np.flatnonzero(table["leads"].to_numpy()), 0
+    sizes, own, low, high = (table[c].to_numpy() for c in ("n_shingles", "own", "low", "high"))
+    at, shift = np.flatnonzero(own == low), 0
     while len(at):
         shift += 1
         at = at[at + shift < len(number)]
         at = at[number[at] == number[at + shift]]
         less, more = np.minimum(sizes[at], sizes[at + shift]), np.maximum(sizes[at], sizes[at + shift])
-        yield at[(component[at] != component[at + shift]) & (100 * less >= percent * more)], shift
+        apart = (component[at] != component[at + shift]) & (own[at + shift] == high[at])
+        yield at[apart & (100 * less >= percent * more)], shift
 
 
 def pair_batch(ids: np.ndarray, places: np.ndarray, shift: int) -> pa.RecordBatch:
@@ -223,11 +234,12 @@ def likely_forest(members: DataFrame, signatures: DataFrame, percent: int) -> Da
     return comparison_units(members, signatures).mapInArrow(choose, "src long, dst long").distinct()
 
 
-def close_pairs(members: DataFrame, signatures: DataFrame, percent: int, indexed: bool) -> DataFrame:
-    """All pairs (src, dst) of different components that share a key and are close in both signatures.
+def close_pairs(members: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """All pairs (src, dst), each once, of different components that share a key and are close in both signatures.
 
-    If the keys are those of `index_keys` (``indexed``), a pair counts under its first common key only.
+    A pair is left out under a key if it also meets under an earlier one.
     """
+    rare = "before" in members.columns  # keys are rare shingles
     distance, fine_distance = signature_distance(percent), signature_distance(percent, FINE_SYMBOLS)
     chunks = chunk_of_symbol(distance)
 
@@ -236,11 +248,14 @@ def close_pairs(members: DataFrame, signatures: DataFrame, percent: int, indexed
             ids, keys, component = (table[c].to_numpy() for c in ("id", "key", "component"))
             symbols = signature_rows(table["signature"], SYMBOLS, np.uint16)
             fine = signature_rows(table["fine"], FINE_SYMBOLS, np.uint8)
+            before = pc.list_flatten(table["before"]).to_numpy().reshape(-1, BEFORE) if rare else None
             for near, shift in pairs_apart(table, number, component, percent):
                 near = near[(symbols[near] != symbols[near + shift]).sum(axis=1) <= distance]
                 near = near[(fine[near] != fine[near + shift]).sum(axis=1) <= fine_distance]
-                if indexed:
+                if before is None:
                     near = near[first_key(symbols[near], symbols[near + shift], chunks) == keys[near]]
+                else:
+                    near = near[~met_before(before[near], before[near + shift], keys[near])]
                 if len(near):
                     yield pair_batch(ids, near, shift)
 
@@ -248,9 +263,9 @@ def close_pairs(members: DataFrame, signatures: DataFrame, percent: int, indexed
 
 
 def still_split(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """(key, id, leads, component) of all members of keys whose members are in different components."""
+    """All members of keys whose members are in different components, with their ``component``."""
     placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "id", "leads", F.coalesce("component", "id").alias("component")
+        *members.columns, F.coalesce("component", "id").alias("component")
     )
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     return stored(placed.join(split.select("key"), "key"), "near-duplicate-split")
@@ -305,19 +320,20 @@ def near_duplicate_groups(docs: DataFrame, words: int, percent: int) -> DataFram
     groups = connected_components(links)
 
     short = classes.select("id", "n_shingles", "signature")
-    split = still_split(members.withColumn("leads", F.lit(True)), groups)
+    split = still_split(members.select("key", "id", F.lit(True).alias("leads")), groups)
     crowded = split.groupBy("key").agg(F.count("id").alias("members")).where(F.col("members") > BLOCK).select("key")
     crowded = stored(crowded, "near-duplicate-crowded-keys")
     rare = rare_shingle_keys(split.join(crowded, "key").select("id").distinct(), sets, percent)
-    split, rare = split.join(crowded, "key", "left_anti"), still_split(rare, groups)
-    forest = likely_forest(split.unionByName(rare), short, percent).join(spokes, ["src", "dst"], "left_anti")
+    split = stored(split.join(crowded, "key", "left_anti"), "near-duplicate-split")
+    rare = still_split(rare, groups)
+    forest = likely_forest(split.unionByName(rare.drop("before")), short, percent).join(spokes, ["src", "dst"], "left_anti")
     forest = stored(forest, "near-duplicate-forest")
     links = stored(links.unionByName(confirmed(forest, sets, percent)), "near-duplicate-links")
     groups = connected_components(links)
 
     split, rare = (still_split(part.drop("component"), groups) for part in (split, rare))
     fine, tried = short.join(sets.select("id", "fine"), "id"), spokes.unionByName(forest)
-    rest = close_pairs(split, fine, percent, indexed=True).unionByName(close_pairs(rare, fine, percent, indexed=False))
+    rest = close_pairs(split, fine, percent).unionByName(close_pairs(rare, fine, percent))
     rest = stored(rest.join(tried, ["src", "dst"], "left_anti"), "near-duplicate-rest")
     late = stored(confirmed(rest, sets, percent), "near-duplicate-late-links")
     if not late.isEmpty():
