@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartlens.operators.sequences import previous_value
 from cartlens.session import new_run_dir
 from cartlens.sources import feeds
 from cartlens.sources.tables import read_table
@@ -18,17 +19,19 @@ def product_versions(feed_lines: DataFrame) -> DataFrame:
 
     A line starts a version if it is the product's first or any value differs
     from the product's line before it.  Lines that break the schema are left out.
+    The lines of a product that is delivered very often are compared in many
+    tasks; only those that start a version are numbered together.
     """
     delivered = Window.partitionBy("product_id").orderBy("file_name", "line_no")
     good = feeds.validate_feed(feed_lines.where(F.col("file_name").startswith("products/")), "products").where("reason IS NULL")
-    values = F.struct(*PRODUCT_VALUES)
-    starts = good.withColumn("before", F.lag(values).over(delivered)).where(
-        F.col("before").isNull() | ~F.col("before").eqNullSafe(values)
+    lines = good.select("product_id", "file_name", "line_no", F.struct(*PRODUCT_VALUES).alias("values"))
+    starts = previous_value(lines, "product_id", ["file_name", "line_no"], "values", "before").where(
+        F.col("before").isNull() | ~F.col("before").eqNullSafe(F.col("values"))
     )
     return starts.select(
         "product_id",
         F.row_number().over(delivered).alias("version"),
-        *PRODUCT_VALUES,
+        "values.*",
         "file_name",
         "line_no",
         F.lead("line_no").over(delivered).isNull().alias("is_current"),
