@@ -173,10 +173,10 @@ def whole_units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, n
     """Rows of complete units, and the number of each row's unit."""
     held = None
     for batch in chain(batches, [None]):
-        table = pa.Table.from_batches([b for b in (held, batch) if b is not None])
-        if not table.num_rows:
+        filled = [b for b in (held, batch) if b is not None and b.num_rows]
+        if not filled:
             continue
-        table = table.combine_chunks()
+        table = pa.Table.from_batches(filled).combine_chunks()
         unit = np.stack([table[c].to_numpy() for c in ("key", "low", "high")])
         fresh = np.flatnonzero((unit[:, 1:] != unit[:, :-1]).any(axis=0)) + 1
         done = table.num_rows if batch is None else int(fresh[-1]) if len(fresh) else 0

@@ -5,6 +5,7 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from cartlens.llm import exact_duplicates, near_duplicates, repeated_text, secrets
@@ -63,6 +64,15 @@ def test_pairs_left_in_different_groups_are_compared(spark):
     assert {r.doc_id: r.component_id for r in rows} == {0: 0, 1: 1, 2: 1}
 
 
+def test_units_of_empty_and_cut_batches():
+    def batch(keys):
+        return pa.RecordBatch.from_pydict({c: pa.array(keys, pa.int64()) for c in ("key", "low", "high")})
+
+    assert list(near_duplicates.whole_units([batch([])])) == []
+    units = near_duplicates.whole_units([batch([]), batch([1, 1, 2]), batch([]), batch([2, 3])])
+    assert [table["key"].to_pylist() for table, _ in units if table.num_rows] == [[1, 1], [2, 2], [3]]
+
+
 def template_group(members):
     """Sets of 100 shingles that share 89, a similarity of 0.80; the last two share 98."""
     sets = [list(range(89)) + [1000 * i + n for n in range(100, 111)] for i in range(1, members)]
