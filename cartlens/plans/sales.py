@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartlens.session import new_run_dir
 from cartlens.sources.releases import ReleasedTables
-from cartlens.sources.tables import BasketTables, written_once
+from cartlens.sources.tables import BasketTables, task_count, written_once
 
 LINE_COLUMNS = ["order_id", "product_id", "add_to_cart_order", "reordered"]
 SALES_COLUMNS = ["order_id", "user_id", "order_date", "product_id", "add_to_cart_order", "reordered"]
@@ -32,7 +32,8 @@ def dated_lines(products: DataFrame, orders: DataFrame, lines: DataFrame) -> Dat
     """
     placed = orders.groupBy("order_id").agg(F.min(F.struct(F.col("placed_at").isNull(), "placed_at", "user_id")).alias("_order"))
     known = products.select("product_id").distinct().withColumn("_known", F.lit(True))
-    joined = lines.select(*LINE_COLUMNS).join(placed, "order_id", "left").distinct().join(known, "product_id", "left")
+    dealt = lines.select(*LINE_COLUMNS).repartition(task_count(lines), "order_id")
+    joined = dealt.join(placed, "order_id", "left").distinct().join(known.hint("shuffle_hash"), "product_id", "left")
     reason = (
         F.when(F.col("_order").isNull(), "unknown_order")
         .when(F.col("_order.placed_at").isNull(), "undated_order")
