@@ -134,3 +134,17 @@ def test_components_on_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "src long, dst long")
     got = dict(spark_rows(baskets.connected_components(edges)))
     assert got == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
+
+
+def test_pairs_are_counted_once_for_product_groups(spark, monkeypatch):
+    plans, components = [], baskets.connected_components
+
+    def recorded(edges):
+        plans.append(edges._jdf.queryExecution().executedPlan().toString())
+        return components(edges)
+
+    monkeypatch.setattr(baskets, "connected_components", recorded)
+    lines = spark.createDataFrame([(1, 5), (1, 3), (2, 3), (2, 4), (3, 8), (3, 9), (4, 7)], "order_id long, product_id long")
+    found = {tuple(row) for row in baskets.cobuy_product_components(lines, min_orders=1).collect()}
+    assert found == {(3, 3), (4, 3), (5, 3), (8, 8), (9, 8)}
+    assert len(plans) == 1 and "Aggregate" not in plans[0] and "parquet" in plans[0]
