@@ -76,6 +76,16 @@ def test_pair_counts_match_sql(spark, root):
     assert_matches_sql(spark, baskets.run_product_pair_counts(spark, root), root, baskets.PRODUCT_PAIR_COUNTS_SQL)
 
 
+def test_pairs_are_listed_only_where_they_are_counted(spark):
+    rows = [(1, 5), (1, 3), (1, 3), (1, 9), (2, 3), (2, 5), (2, None), (3, 9), (3, 9), (None, 3), (None, 5), (None, 9), (4, 9), (4, 5)]
+    lines = spark.createDataFrame(rows, "order_id long, product_id long")
+    found = baskets.product_pair_counts(lines, min_orders=2)
+    assert sorted(map(tuple, found.collect())) == [(3, 5, 2), (5, 9, 2)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.find("Generate explode") < plan.find("REPARTITION_BY_NUM")
+    assert baskets.product_pair_counts(lines.limit(0)).collect() == []
+
+
 def brute_itemsets(py_baskets, min_count):
     """Level-wise exact enumeration of frequent itemsets."""
     sets = [frozenset(b) for b in py_baskets.values()]
